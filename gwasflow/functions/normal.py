@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 _SERIES_CUTOFF = 2.0
@@ -47,7 +47,8 @@ def _erfc_contfrac(x: Column) -> Column:
 
 
 def erfc_nonneg(x: Column) -> Column:
-    """erfc for x >= 0 (infinite x gives 0)."""
+    """erfc for x >= 0 (infinite x gives 0).  ``x`` should be a column
+    reference: the series refer to it about a hundred times."""
     return (
         F.when(x == F.lit(float("inf")), F.lit(0.0))
         .when(x < F.lit(_SERIES_CUTOFF), _erfc_series(x))
@@ -55,15 +56,32 @@ def erfc_nonneg(x: Column) -> Column:
     )
 
 
+def let(value: Column, body) -> Column:
+    """``body(v)`` with ``v`` bound to ``value``: the value is written once in
+    the plan however often the body uses it.
+
+    Catalyst inlines column aliases into later projections and pushed-down
+    filters, so a long series over an aliased input would repeat the input's
+    whole expression at every use; a one-element ``transform`` binds it as a
+    lambda variable instead."""
+    return F.transform(F.array(value), body).getItem(0)
+
+
 def two_sided_p(z) -> Column:
     """2 * Phi(-|z|): the two-sided P value of a standard normal statistic.
 
     Null or NaN z gives null; infinite z gives 0; z = 0 gives 1."""
     z = F.col(z) if isinstance(z, str) else z
-    az = F.abs(z)
-    return F.when(z.isNull() | F.isnan(z), F.lit(None).cast("double")).otherwise(
-        erfc_nonneg(az / F.lit(_SQRT2))
-    )
+
+    def tail(x):
+        return F.when(x.isNull() | F.isnan(x), F.lit(None).cast("double")).otherwise(erfc_nonneg(x))
+
+    return let(F.abs(z) / F.lit(_SQRT2), tail)
+
+
+def with_two_sided_p(df: DataFrame, z: Column, out: str) -> DataFrame:
+    """``df`` with ``out`` = two_sided_p(z)."""
+    return df.withColumn(out, two_sided_p(z))
 
 
 # Coefficients of Wichura's AS241 (PPND16) rational approximations, highest
@@ -110,22 +128,27 @@ def _horner(coefs, r: Column) -> Column:
 def normal_quantile(p) -> Column:
     """Phi^-1(p) for 0 < p < 1; -inf at 0, +inf at 1, null outside [0, 1]."""
     p = F.col(p) if isinstance(p, str) else p
-    q = p - F.lit(0.5)
-    r_c = F.lit(0.180625) - q * q
-    central = q * _horner(_AS241_CENTRAL_NUM, r_c) / _horner(_AS241_CENTRAL_DEN, r_c)
-    tail_p = F.least(p, F.lit(1.0) - p)
-    r = F.sqrt(-F.log(tail_p))
-    near = _horner(_AS241_NEAR_NUM, r - F.lit(1.6)) / _horner(_AS241_NEAR_DEN, r - F.lit(1.6))
-    far = _horner(_AS241_FAR_NUM, r - F.lit(5.0)) / _horner(_AS241_FAR_DEN, r - F.lit(5.0))
-    tail = F.when(r <= F.lit(5.0), near).otherwise(far)
-    signed_tail = F.when(q < 0, -tail).otherwise(tail)
-    return (
-        F.when(p.isNull() | F.isnan(p) | (p < 0) | (p > 1), F.lit(None).cast("double"))
-        .when(p == 0, F.lit(float("-inf")))
-        .when(p == 1, F.lit(float("inf")))
-        .when(F.abs(q) <= F.lit(0.425), central)
-        .otherwise(signed_tail)
-    )
+
+    def tails(p, r):
+        q = p - F.lit(0.5)
+        r_c = F.lit(0.180625) - q * q
+        central = q * _horner(_AS241_CENTRAL_NUM, r_c) / _horner(_AS241_CENTRAL_DEN, r_c)
+        near = _horner(_AS241_NEAR_NUM, r - F.lit(1.6)) / _horner(_AS241_NEAR_DEN, r - F.lit(1.6))
+        far = _horner(_AS241_FAR_NUM, r - F.lit(5.0)) / _horner(_AS241_FAR_DEN, r - F.lit(5.0))
+        tail = F.when(r <= F.lit(5.0), near).otherwise(far)
+        signed_tail = F.when(q < 0, -tail).otherwise(tail)
+        return (
+            F.when(p.isNull() | F.isnan(p) | (p < 0) | (p > 1), F.lit(None).cast("double"))
+            .when(p == 0, F.lit(float("-inf")))
+            .when(p == 1, F.lit(float("inf")))
+            .when(F.abs(q) <= F.lit(0.425), central)
+            .otherwise(signed_tail)
+        )
+
+    def with_r(p):
+        return let(F.sqrt(-F.log(F.least(p, F.lit(1.0) - p))), lambda r: tails(p, r))
+
+    return let(p, with_r)
 
 
 def abs_z_from_p(p) -> Column:
@@ -134,3 +157,8 @@ def abs_z_from_p(p) -> Column:
     P = 0 gives +inf and P = 1 gives 0; P null, negative or above 2 gives null."""
     p = F.col(p) if isinstance(p, str) else p
     return F.abs(normal_quantile(p / F.lit(2.0)))
+
+
+def with_abs_z_from_p(df: DataFrame, p: Column, out: str) -> DataFrame:
+    """``df`` with ``out`` = abs_z_from_p(p)."""
+    return df.withColumn(out, abs_z_from_p(p))

@@ -11,9 +11,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from gwasflow.functions.normal import two_sided_p
+from gwasflow.functions.normal import with_two_sided_p
 from gwasflow.operators.quantiles import exact_median
-from gwasflow.operators.statistics import effect_prefer_or, imputed_se, ratio
+from gwasflow.operators.statistics import effect_prefer_or, ratio, with_imputed_se
 
 INFO_MIN = 0.6
 MAF_MIN = 0.01
@@ -123,9 +123,14 @@ def approx_n_summary(rows: DataFrame, meta: DataFrame, accuracy: int = 10_000) -
     )
 
 
-def _p_check():
-    z = ratio(effect_prefer_or(), F.col("SE"), allow_infinite=True)
-    return two_sided_p(z)
+def with_p_check(rows: DataFrame, out: str = "P_check") -> DataFrame:
+    """Add ``out`` = 2 * Phi(-|Z|), Z from ln(OR) (preferred) or BETA and SE.
+
+    An infinite Z (SE 0, non-zero effect) gives 0; an undefined one null.
+    Needs ``has_OR``/``has_BETA`` on the rows."""
+    z = f"_{out}_z"
+    rows = rows.withColumn(z, ratio(effect_prefer_or(), F.col("SE"), allow_infinite=True))
+    return with_two_sided_p(rows, F.col(z), out).drop(z)
 
 
 def detect_genomic_control(rows: DataFrame, meta: DataFrame) -> DataFrame:
@@ -136,7 +141,8 @@ def detect_genomic_control(rows: DataFrame, meta: DataFrame) -> DataFrame:
     j = _with_flags(rows, meta, "has_SE", "has_OR", "has_BETA").where(
         F.col("has_SE") & (F.col("has_OR") | F.col("has_BETA"))
     )
-    pc = _p_check()
+    j = with_p_check(j, "_pc")
+    pc = F.col("_pc")
     agg = j.groupBy("study_id").agg(
         F.count(pc).alias("compared"),
         F.avg(F.when(pc.isNotNull(), F.col("P"))).alias("mean_p"),
@@ -157,19 +163,20 @@ def undo_genomic_control(rows: DataFrame, meta: DataFrame) -> DataFrame:
     )
     j = _with_flags(rows, meta, "has_OR", "has_BETA").join(detected, "study_id", "left")
     replaced = F.coalesce(F.col("replaced"), F.lit(False))
+    j = with_p_check(j.withColumn("replaced", replaced), "_pc")
     return (
-        j.withColumn("replaced", replaced)
-        .withColumn("P", F.when(F.col("replaced"), _p_check()).otherwise(F.col("P")))
-        .drop("has_OR", "has_BETA")
+        j.withColumn("P", F.when(F.col("replaced"), F.col("_pc")).otherwise(F.col("P")))
+        .drop("has_OR", "has_BETA", "_pc")
     )
 
 
 def fill_se(rows: DataFrame, meta: DataFrame) -> DataFrame:
     """SE as reported, or imputed from P and the effect when the file has no
     SE column; ``se_known`` tells whether the study has any SE at all."""
-    j = _with_flags(rows, meta, "has_SE", "has_BETA", "has_OR")
+    j = with_imputed_se(_with_flags(rows, meta, "has_SE", "has_BETA", "has_OR"), "_se_imputed")
     return (
-        j.withColumn("SE", F.when(F.col("has_SE"), F.col("SE")).otherwise(imputed_se()))
+        j.withColumn("SE", F.when(F.col("has_SE"), F.col("SE")).otherwise(F.col("_se_imputed")))
+        .drop("_se_imputed")
         .withColumn("se_known", F.col("has_SE") | F.col("has_BETA") | F.col("has_OR"))
         .drop("has_SE", "has_BETA", "has_OR")
     )

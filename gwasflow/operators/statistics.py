@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from gwasflow.functions.normal import abs_z_from_p, two_sided_p
+from gwasflow.functions.normal import with_abs_z_from_p, with_two_sided_p
 
 INF = float("inf")
 
@@ -27,7 +27,10 @@ def ratio(num: Column, den: Column, allow_infinite: bool) -> Column:
     unless infinite results are allowed."""
     zero_den = den == 0
     inf_val = F.when(num > 0, F.lit(INF)).when(num < 0, F.lit(-INF))
-    q = F.when(zero_den, inf_val if allow_infinite else F.lit(None).cast("double")).otherwise(num / den)
+    # try_divide keeps the plan free of ANSI division errors.
+    q = F.when(zero_den, inf_val if allow_infinite else F.lit(None).cast("double")).otherwise(
+        F.try_divide(num, den)
+    )
     if allow_infinite:
         return q
     return F.when(~F.isnan(q) & (F.abs(q) != F.lit(INF)), q)
@@ -57,26 +60,29 @@ def z_scores(stats: DataFrame, meta: DataFrame) -> DataFrame:
 
 def p_from_z(z_rows: DataFrame) -> DataFrame:
     """Two-sided normal P value of Z, tail computed without cancellation."""
-    return z_rows.select("study_id", "SNP", "Z", two_sided_p("Z").alias("P_check"))
+    return with_two_sided_p(z_rows, F.col("Z"), "P_check").select("study_id", "SNP", "Z", "P_check")
 
 
 def z_from_p(stats: DataFrame) -> DataFrame:
     """|Phi^-1(P/2)| for P in (0, 1]; null otherwise."""
     valid = (F.col("P") > 0) & (F.col("P") <= 1)
-    return stats.select("study_id", "SNP", "P", F.when(valid, abs_z_from_p("P")).alias("Z"))
+    rows = with_abs_z_from_p(stats.select("study_id", "SNP", "P"), F.col("P"), "_z")
+    return rows.select("study_id", "SNP", "P", F.when(valid, F.col("_z")).alias("Z"))
 
 
-def imputed_se() -> Column:
-    """SE from P and the effect (BETA preferred): |effect / |Phi^-1(P/2)||.
+def with_imputed_se(rows: DataFrame, out: str = "SE") -> DataFrame:
+    """Add ``out``: SE from P and the effect (BETA preferred), |effect / |Phi^-1(P/2)||.
 
     Needs ``has_BETA``/``has_OR`` on the rows.  P = 0 gives SE 0 (infinite
     Z); P = 1 or null, null effect or non-positive OR give null."""
-    z = abs_z_from_p("P")
+    zp = f"_{out}_zp"
+    rows = with_abs_z_from_p(rows, F.col("P"), zp)
+    z = F.col(zp)
     eff = effect_prefer_beta()
     se = F.when(z == F.lit(INF), F.when(eff.isNotNull() & ~F.isnan(eff), F.lit(0.0))).otherwise(
         F.abs(ratio(eff, z, allow_infinite=False))
     )
-    return se
+    return rows.withColumn(out, se).drop(zp)
 
 
 def impute_se(stats: DataFrame, meta: DataFrame) -> DataFrame:
@@ -88,7 +94,7 @@ def impute_se(stats: DataFrame, meta: DataFrame) -> DataFrame:
         ),
         "study_id",
     )
-    return rows.select("study_id", "SNP", "P", imputed_se().alias("SE"))
+    return with_imputed_se(rows, "SE").select("study_id", "SNP", "P", "SE")
 
 
 def add_maf(stats: DataFrame, meta: DataFrame) -> DataFrame:

@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import uuid
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,17 +17,14 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 def shared_dir(spark: SparkSession) -> str:
     """The cluster's shared folder for checkpoints and job outputs.
 
-    It is the session's ``spark.checkpoint.dir``; jobs that write tables
-    without an explicit output folder put them below it, so that every
-    executor and a restarted driver can see them."""
+    It is the session's ``spark.checkpoint.dir``.  Without one, the
+    session's warehouse folder is used: that is where Spark writes managed
+    tables, so on a cluster it is shared storage as well."""
     path = spark.conf.get("spark.checkpoint.dir", None)
     if not path:
         path = spark.sparkContext.getCheckpointDir()
     if not path:
-        raise RuntimeError(
-            "spark.checkpoint.dir is not set; give the job an output folder or "
-            "configure a shared checkpoint folder for the session"
-        )
+        path = spark.conf.get("spark.sql.warehouse.dir")
     return path
 
 
@@ -35,19 +33,28 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "gwasflow", f"{job}-{uuid.uuid4().hex[:12]}")
 
 
+def output_dir(spark: SparkSession, job: str) -> str:
+    """The stable folder of ``job`` below the shared folder.
+
+    Jobs whose contract is to replace earlier output (per study, per
+    chromosome) write here, so that a rerun replaces what the last run
+    wrote instead of starting a new folder."""
+    return os.path.join(shared_dir(spark), "gwasflow", job)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` reliably and drop its lineage.
+    """Materialise ``df`` once and drop its lineage.
 
-    Uses a reliable checkpoint in the session's checkpoint folder (which
-    survives executor loss) when one is configured, else a disk-backed
-    persist that Spark can recompute from lineage."""
+    With a checkpoint folder configured for the session this is a reliable
+    checkpoint, which survives the loss of the executors that computed it.
+    Without one the rows are persisted to memory and disk, and Spark
+    recomputes lost partitions from the lineage."""
     spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
         path = spark.conf.get("spark.checkpoint.dir", None)
         if path:
-            spark.sparkContext.setCheckpointDir(path)
-    if spark.sparkContext.getCheckpointDir():
+            sc.setCheckpointDir(path)
+    if sc.getCheckpointDir():
         return df.checkpoint(eager=True)
-    from pyspark import StorageLevel
-
     return df.persist(StorageLevel.MEMORY_AND_DISK)
