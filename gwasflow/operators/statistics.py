@@ -137,3 +137,8 @@ def add_chi2(harmonised: DataFrame, meta: DataFrame) -> DataFrame:
     )
     z = ratio(effect_prefer_beta(), F.col("SE"), allow_infinite=False)
     return rows.select("study_id", "SNP", (z * z).alias("CHI2"))
+
+
+def try_ratio(num: Column, den: Column) -> Column:
+    """num / den, null where the quotient is not a finite number."""
+    return ratio(num, den, allow_infinite=False)

@@ -291,3 +291,38 @@ def approx_distinct_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study, a HyperLogLog++ estimate of distinct SNP ids (1% error)."""
     stats = load(spark, data_dir, "assoc_stats")
     return stats.groupBy("study_id").agg(F.approx_count_distinct("SNP", 0.01).alias("approx_snps"))
+
+
+def clean_sumstats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The whole cleaner for each catalog study: type, code alleles,
+    harmonise by position or rsID, run the ordered QC steps, recompute P and
+    SE, and write each study's cleaned rows as gzip-compressed tab-separated
+    text (``cleaned`` below the shared folder).  Returns the cleaned rows."""
+    tagged, _, _ = audited(spark, data_dir)
+    rows = cleaner.cleaned_rows(tagged)
+    from gwasflow.sources.writers import write_sumstats
+
+    write_sumstats(rows, output_dir(spark, "cleaned"))
+    return rows
+
+
+def clean_all_studies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean every catalog study in one job and write its rows as Parquet,
+    one partition per study, replacing that study's earlier output.
+
+    Returns one row per study: route, build, harmonised and cleaned row
+    counts, and the failure reason of studies with nothing matched."""
+    from gwasflow.sources.writers import write_partitioned
+
+    tagged, report, _ = audited(spark, data_dir)
+    write_partitioned(cleaner.cleaned_rows(tagged), output_dir(spark, "cleaned_studies"), "study_id")
+    counts = tagged.groupBy("study_id").agg(
+        F.count(F.lit(1)).alias("harmonised_rows"),
+        F.count_if(F.col("dropped_at").isNull()).alias("cleaned_rows"),
+    )
+    return report.select("study_id", "route", "build", "failure").join(counts, "study_id", "left").select(
+        "study_id", "route", "build",
+        F.coalesce("harmonised_rows", F.lit(0)).alias("harmonised_rows"),
+        F.coalesce("cleaned_rows", F.lit(0)).alias("cleaned_rows"),
+        "failure",
+    )
