@@ -245,10 +245,11 @@ def align_ref_freq(resolved: DataFrame) -> DataFrame:
 
 
 class Harmonised(NamedTuple):
-    """Harmonised rows and the per-study route report."""
+    """Harmonised rows, the per-study route report and the routes."""
 
     rows: DataFrame
     report: DataFrame
+    routes: DataFrame
 
 
 def matched_rows(coded: DataFrame, routes: DataFrame, panel: DataFrame) -> DataFrame:
@@ -270,8 +271,14 @@ def harmonise(stats: DataFrame, meta: DataFrame, panel: DataFrame) -> Harmonised
     routes = plan_routes(coded, meta, panel)
     resolved = resolve_strand(matched_rows(coded, routes, panel))
     rows = align_ref_freq(resolved).select(*HARMONISED_COLUMNS)
+    return Harmonised(rows, route_report(routes, rows), routes)
+
+
+def route_report(routes: DataFrame, rows: DataFrame) -> DataFrame:
+    """Per study: key flags, build rates, build, route, matched rows and the
+    failure reason of studies whose harmonised ``rows`` are empty."""
     counts = rows.groupBy("study_id").agg(F.count(F.lit(1)).alias("matched_rows"))
-    report = (
+    return (
         routes.join(counts, "study_id", "left")
         .withColumn("matched_rows", F.coalesce("matched_rows", F.lit(0)))
         .withColumn(
@@ -286,7 +293,6 @@ def harmonise(stats: DataFrame, meta: DataFrame, panel: DataFrame) -> Harmonised
             *[f"rate_{b}" for b in BUILDS], "build", "route", "matched_rows", "failure",
         )
     )
-    return Harmonised(rows, report)
 
 
 def strand_log(joined: DataFrame) -> DataFrame:

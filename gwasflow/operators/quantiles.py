@@ -16,6 +16,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from gwasflow.sources.tables import cut_lineage
+
 # Rank accuracy of the bracketing sketch: rank error at most n / accuracy.
 SKETCH_ACCURACY = 100_000
 
@@ -24,7 +26,8 @@ def exact_median(df: DataFrame, key: str, value: str, accuracy: int = SKETCH_ACC
     """Per ``key``: ``n`` non-null values and their exact ``median``.
 
     For an even count the median is the mean of the two middle values."""
-    vals = df.select(key, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull())
+    # Three passes read the values: materialise the two columns once.
+    vals = cut_lineage(df.select(key, F.col(value).cast("double").alias("v")).where(F.col("v").isNotNull()))
     margin = 2.0 / accuracy
     sketch = vals.groupBy(key).agg(
         F.count(F.lit(1)).alias("n"),

@@ -157,9 +157,11 @@ def harmonise_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     Studies with nothing matched give no rows; their failure reason is
     recorded in the ``harmonise_failures`` table below the shared folder."""
     result = harmonised(spark, data_dir)
-    failures = result.report.where(F.col("failure").isNotNull()).select("study_id", "route", "failure")
+    rows = cut_lineage(result.rows)
+    report = hz.route_report(result.routes, rows)
+    failures = report.where(F.col("failure").isNotNull()).select("study_id", "route", "failure")
     failures.write.mode("overwrite").parquet(output_dir(spark, "harmonise_failures"))
-    return result.rows
+    return rows
 
 
 def harmonise_study_report(spark: SparkSession, data_dir: str) -> DataFrame:
