@@ -22,6 +22,7 @@ from gwasflow.functions.alleles import (
     upper_allele,
 )
 from gwasflow.sources.sumstats import read_reference
+from gwasflow.sources.tables import cut_lineage
 
 # Genome builds of the panel, oldest first; the latest qualifying one wins.
 BUILDS = ("GRCh36", "GRCh37", "GRCh38")
@@ -252,11 +253,45 @@ class Harmonised(NamedTuple):
     routes: DataFrame
 
 
+def _position_key(chrom, build, pos):
+    # concat is null when any part is null, so null keys never match.
+    return F.concat(F.lit("P|"), chrom, F.lit("|"), build, F.lit("|"), pos.cast("string"))
+
+
+def _rsid_key(snp):
+    return F.concat(F.lit("S|"), snp)
+
+
 def matched_rows(coded: DataFrame, routes: DataFrame, panel: DataFrame) -> DataFrame:
-    """Panel matches of both routes (before strand resolution)."""
+    """Panel matches of both routes (before strand resolution), in one join.
+
+    Each study row gets the key of its study's route -- (CHR, build,
+    position) or the rsID -- and the panel is expanded to one row per key
+    it can be matched by (a position per build, and its rsID).  One
+    equi-join on that key replaces a join per route, so the statistics
+    are scanned and shuffled once.  Results equal ``match_by_position``
+    united with ``match_by_rsid``."""
     reference = read_reference(panel)
-    return match_by_position(coded, routes, reference).unionByName(
-        match_by_rsid(coded, routes, reference)
+    chosen = routes.where(F.col("route").isin("position", "rsid")).select("study_id", "route", "build")
+    rows = coded.select(*_STUDY_SIDE).join(chosen, "study_id")
+    key = F.when(
+        F.col("route") == "position", _position_key(F.col("CHR"), F.col("build"), F.col("ORIGBP"))
+    ).otherwise(_rsid_key(F.col("SNP")))
+    rows = rows.withColumn("match_key", key)
+    positions = F.array(*[
+        _position_key(F.col("CHR"), F.lit(b), F.col(f"BP_{b}")) for b in BUILDS
+    ] + [_rsid_key(F.col("SNP"))])
+    ref = reference.select(
+        F.col("CHR").alias("REF_CHR"), F.col("SNP").alias("REF_SNP"),
+        F.col("A1").alias("REF_A1"), F.col("A2").alias("REF_A2"),
+        F.col("IUPAC").alias("REF_IUPAC"), F.col("BP_GRCh37").alias("REF_BP37"),
+        "REF_FREQ", F.explode(F.array_compact(positions)).alias("match_key"),
+    )
+    joined = rows.join(ref, "match_key")
+    bp = F.when(F.col("route") == "position", F.col("ORIGBP")).otherwise(F.col("REF_BP37"))
+    return joined.select(
+        "study_id", F.col("REF_SNP").alias("SNP"), F.col("REF_CHR").alias("CHR"), bp.alias("BP"),
+        "A1", "A2", "IUPAC", "REF_A1", "REF_A2", "REF_IUPAC", "REF_FREQ", *STATS_VALUE_COLUMNS,
     )
 
 
@@ -268,7 +303,8 @@ def harmonise(stats: DataFrame, meta: DataFrame, panel: DataFrame) -> Harmonised
     a report with one row per study: key flags, build rates, build, route,
     matched rows and the failure reason of studies with nothing matched."""
     coded = drop_ambiguous(stats.join(meta.select("study_id"), "study_id", "left_semi"))
-    routes = plan_routes(coded, meta, panel)
+    # One row per study, read three times below: materialise it once.
+    routes = cut_lineage(plan_routes(coded, meta, panel))
     resolved = resolve_strand(matched_rows(coded, routes, panel))
     rows = align_ref_freq(resolved).select(*HARMONISED_COLUMNS)
     return Harmonised(rows, route_report(routes, rows), routes)
