@@ -265,10 +265,18 @@ def undo_genomic_control(spark: SparkSession, data_dir: str) -> DataFrame:
 
 # --- the whole cleaner -----------------------------------------------------
 
-def audited(spark: SparkSession, data_dir: str):
-    """Harmonised rows tagged by the cleaner, the route report and meta."""
+def audited(spark: SparkSession, data_dir: str, study_ids: list[int] | None = None):
+    """Harmonised rows tagged by the cleaner, the route report and meta.
+
+    ``study_ids`` restricts the run to those catalog studies; the filter
+    reaches the Parquet scan of the statistics."""
     meta = study_meta(spark, data_dir, "catalog")
-    result = hz.harmonise(typed_stats(spark, data_dir), meta, panel(spark, data_dir))
+    stats = typed_stats(spark, data_dir)
+    if study_ids is not None:
+        ids = [int(i) for i in study_ids]
+        meta = meta.where(F.col("study_id").isin(ids))
+        stats = stats.where(F.col("study_id").isin(ids))
+    result = hz.harmonise(stats, meta, panel(spark, data_dir))
     return cut_lineage(cleaner.audit_rows(result.rows, meta)), result.report, meta
 
 
@@ -295,12 +303,13 @@ def approx_distinct_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.groupBy("study_id").agg(F.approx_count_distinct("SNP", 0.01).alias("approx_snps"))
 
 
-def clean_sumstats(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The whole cleaner for each catalog study: type, code alleles,
-    harmonise by position or rsID, run the ordered QC steps, recompute P and
-    SE, and write each study's cleaned rows as gzip-compressed tab-separated
-    text (``cleaned`` below the shared folder).  Returns the cleaned rows."""
-    tagged, _, _ = audited(spark, data_dir)
+def clean_sumstats(spark: SparkSession, data_dir: str, study_ids: list[int] | None = None) -> DataFrame:
+    """The whole cleaner for each catalog study (or only ``study_ids``):
+    type, code alleles, harmonise by position or rsID, run the ordered QC
+    steps, recompute P and SE, and write each study's cleaned rows as
+    gzip-compressed tab-separated text (``cleaned`` below the shared folder),
+    replacing only those studies' earlier output.  Returns the cleaned rows."""
+    tagged, _, _ = audited(spark, data_dir, study_ids)
     rows = cleaner.cleaned_rows(tagged)
     from gwasflow.sources.writers import write_sumstats
 

@@ -192,3 +192,16 @@ def test_audit_counts_never_rise(spark):
     assert counts == sorted(counts, reverse=True)
     assert counts[0] == 5 and counts[-1] == 1
     assert [r.SNP for r in cleaner.cleaned_rows(tagged).collect()] == ["a"]
+
+
+def test_cleaning_one_study_equals_its_share_of_all(spark, data_root):
+    import os
+    from gwasflow.plans.cleaning import audited
+
+    data_dir = os.path.join(data_root, "sf0.001")
+    tagged, _, _ = audited(spark, data_dir)
+    every = cleaner.cleaned_rows(tagged)
+    study = every.select("study_id").first().study_id
+    one_tagged, _, _ = audited(spark, data_dir, [study])
+    one = cleaner.cleaned_rows(one_tagged)
+    assert sorted(map(repr, one.collect())) == sorted(map(repr, every.where(F.col("study_id") == study).collect()))
