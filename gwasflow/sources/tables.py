@@ -36,7 +36,7 @@ def new_output_dir(spark: SparkSession, job: str) -> str:
 def output_dir(spark: SparkSession, job: str) -> str:
     """The stable folder of ``job`` below the shared folder.
 
-    Jobs whose contract is to replace earlier output (per study, per
+    Jobs that replace their earlier output (per study, per
     chromosome) write here, so that a rerun replaces what the last run
     wrote instead of starting a new folder."""
     return os.path.join(shared_dir(spark), "gwasflow", job)
