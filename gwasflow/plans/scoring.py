@@ -8,13 +8,15 @@ scores, a sum of dosage times weight per (score, sample).
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gwasflow.operators import ld, qc, scoring
 from gwasflow.operators import models
 from gwasflow.plans.cleaning import harmonised, study_meta
-from gwasflow.sources.tables import cut_lineage, load, output_dir
+from gwasflow.sources.tables import cut_lineage, load, output_dir, source_dir
 from gwasflow.sources.writers import read_latest_version, write_partitioned, write_version
 
 # Heritability used by the infinitesimal model unless a caller gives one.
@@ -62,10 +64,11 @@ def score_raw_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def manifest_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the score requests into the current manifest and store the
-    result as a new version (``manifest`` below the shared folder); readers
+    result as a new version (``manifest/<source tag>`` below the shared
+    folder, one manifest per requests table); readers
     always see one complete version.  Rerunning with the same requests
     gives the same manifest."""
-    root = output_dir(spark, "manifest")
+    root = source_dir(spark, "manifest", os.path.join(data_dir, "score_requests.parquet"))
     requests = load(spark, data_dir, "score_requests")
     current = read_latest_version(spark, root, requests.select(*MANIFEST_COLUMNS).schema)
     merged = scoring.upsert_manifest(requests, current)

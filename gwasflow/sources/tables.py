@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 import uuid
 
@@ -42,6 +43,14 @@ def output_dir(spark: SparkSession, job: str) -> str:
     return os.path.join(shared_dir(spark), "gwasflow", job)
 
 
+def source_dir(spark: SparkSession, job: str, source: str) -> str:
+    """Stable folder of ``job`` for one input source (a table path), so that
+    state kept between runs -- stream checkpoints, manifest versions -- is
+    never shared between different inputs."""
+    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    return os.path.join(output_dir(spark, job), tag)
+
+
 def cut_lineage(df: DataFrame) -> DataFrame:
     """Materialise ``df`` once and drop its lineage.
 

@@ -17,13 +17,12 @@ A restarted job resumes from the checkpoints and reads only new files.
 
 from __future__ import annotations
 
-import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gwasflow.sources.tables import output_dir
+from gwasflow.sources.tables import source_dir
 
 # Distinct rows loaded later than this after a study's first row are late.
 LATE_AFTER = "INTERVAL 1 DAY"
@@ -49,8 +48,7 @@ def row_key(df: DataFrame) -> F.Column:
 
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder of a streaming job over one source, for restarts."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
-    return os.path.join(output_dir(spark, job), tag)
+    return source_dir(spark, job, source)
 
 
 def run_stats_ingest(spark: SparkSession, folder: str, name: str, base: str) -> DataFrame:
