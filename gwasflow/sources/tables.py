@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import hashlib
 import os
+import re
+import tempfile
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -16,16 +17,19 @@ def load(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared folder for checkpoints and job outputs.
+    """The folder for checkpoints and job outputs that all machines share.
 
-    It is the session's ``spark.checkpoint.dir``.  Without one, the
-    session's warehouse folder is used: that is where Spark writes managed
-    tables, so on a cluster it is shared storage as well."""
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    It is the session's ``spark.checkpoint.dir``.  A session that runs on one
+    machine may leave it unset and gets a folder of its own; on a cluster a
+    missing setting is an error, since executors can't see each other's
+    local folders."""
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
-        path = spark.sparkContext.getCheckpointDir()
-    if not path:
-        path = spark.conf.get("spark.sql.warehouse.dir")
+        if not re.match(r"local(\[|$)", spark.sparkContext.master):
+            raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
+        path = tempfile.mkdtemp(prefix="gwasflow-")
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(path)
     return path
 
 
@@ -52,18 +56,7 @@ def source_dir(spark: SparkSession, job: str, source: str) -> str:
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialise ``df`` once and drop its lineage.
-
-    With a checkpoint folder configured for the session this is a reliable
-    checkpoint, which survives the loss of the executors that computed it.
-    Without one the rows are persisted to memory and disk, and Spark
-    recomputes lost partitions from the lineage."""
-    spark = df.sparkSession
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        path = spark.conf.get("spark.checkpoint.dir", None)
-        if path:
-            sc.setCheckpointDir(path)
-    if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
-    return df.persist(StorageLevel.MEMORY_AND_DISK)
+    """Materialise ``df`` once in the shared folder and drop its lineage, so
+    that losing the executors that computed it loses nothing."""
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
