@@ -60,3 +60,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     that losing the executors that computed it loses nothing."""
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+def store(df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` to a new place in the shared folder and read it back.
+
+    Spark then knows its true size, so it broadcasts the table in joins
+    exactly if it is small enough."""
+    path = new_output_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
