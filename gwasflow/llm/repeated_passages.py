@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gwasflow.llm.wordhash import Words, range_hashes, text_chunks
-from gwasflow.sources.tables import cut_lineage, load
+from gwasflow.sources.tables import load
 
 GROUP_WORDS = 8
 
@@ -158,7 +158,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     """
     texts = _texts(docs)
     positions = _with_equal_neighbour(_kept_suffixes(texts, min_words))
-    stretches = cut_lineage(_stretches(texts, positions, min_words))
+    stretches = _stretches(texts, positions, min_words)  # computed twice from one shuffle: cheaper than keeping them
     shared = stretches.groupBy("hash").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
     found = stretches.join(shared, "hash").select(
         "id", "start", (F.col("id") == F.col("first_id")).alias("first"),
