@@ -164,6 +164,8 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
         "id", "start", (F.col("id") == F.col("first_id")).alias("first"),
         F.when(F.col("id") == F.col("first_id"), F.col("last_id")).otherwise(F.col("first_id")).alias("other_id"),
     )
+    # Lists share their document's id on the way to its task.
+    found = found.groupBy("id", "first").agg(F.collect_list(F.struct("start", "other_id")).alias("found")).select("id", "first", F.inline("found"))
     in_order = Window.partitionBy("id", "first").orderBy("start")
     begins = (F.col("start") > F.lag("start").over(in_order) + min_words).cast("int")
     passages = found.withColumn("passage", F.sum(F.coalesce(begins, F.lit(0))).over(in_order))
