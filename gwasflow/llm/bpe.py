@@ -21,20 +21,25 @@ import json
 import os
 from array import array
 from collections.abc import Iterator
+from functools import cached_property
+from itertools import pairwise
 
 import ahocorasick
 import numpy as np
-import pandas as pd
+import pyarrow as pa
 import regex
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, IntegerType, StringType, StructField, StructType
 
+from gwasflow.llm.wordhash import runs, text_chunks
 from gwasflow.sources.tables import load
 
 # How byte-level tokenizers cut text into words before merging.
 WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_WORDS = 400_000
-CACHED_PAIRS = 1_000_000
+CACHED_WORDS = 500_000
+CACHED_PAIRS = 500_000
+CHUNK_IDS = 500_000
 _NEVER = float("inf")
 
 
@@ -66,6 +71,15 @@ class Vocabulary:
             left, right = pair.split(" ") if isinstance(pair, str) else pair
             self.merges[names[left], names[right]] = (rank, names[left + right])
 
+    # Made where first used: each Python worker makes its own and keeps it for later tasks.
+    @cached_property
+    def encoder(self) -> Encoder:
+        return Encoder(self)
+
+    @cached_property
+    def decoder(self) -> Decoder:
+        return Decoder(self)
+
 
 class Encoder:
     """Encodes text; one per Python worker, with its own cache of words."""
@@ -83,7 +97,7 @@ class Encoder:
             self.automaton.add_word(word.decode("latin-1"), (len(word), token))
         self.automaton.make_automaton()
         self.shorter: dict[int, int | None] = {}
-        self.compatible: dict[tuple[int, int], bool] = {}
+        self.compatible: dict[int, bool] = {}  # by left token * 2**32 + right token
         self.words = regex.compile(WORD_PATTERN)
         self.added = vocabulary.added
         self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
@@ -118,8 +132,8 @@ class Encoder:
                 if after not in dead:
                     if last is None:
                         break
-                    pair = (last, token)
-                    if fits[pair] if pair in fits else self._fits(pair):
+                    pair = last << 32 | token
+                    if fits[pair] if pair in fits else self._fits(last, token):
                         break
                 token = self._shorter(token)
             if token is None:
@@ -142,16 +156,16 @@ class Encoder:
             self.shorter[token] = next((t for t in found if t is not None), None)
         return self.shorter[token]
 
-    def _fits(self, pair: tuple[int, int]) -> bool:
+    def _fits(self, left: int, right: int) -> bool:
         """Whether merging the joined bytes of two tokens leaves both as they are.
 
         The answer enters the compatibility table."""
         if len(self.compatible) > CACHED_PAIRS:
             self.compatible.clear()
-        self.compatible[pair] = out = not any(
+        self.compatible[left << 32 | right] = out = not any(
             self._crosses(x, made_x, gone_x, y, made_y, gone_y)
-            for x, made_x, gone_x in self._spine(pair[0], 1)
-            for y, made_y, gone_y in self._spine(pair[1], 0)
+            for x, made_x, gone_x in self._spine(left, 1)
+            for y, made_y, gone_y in self._spine(right, 0)
         )
         return out
 
@@ -196,7 +210,8 @@ class Decoder:
         self.offsets = np.concatenate([[0], np.cumsum([len(t) for t in vocabulary.tokens])])
 
     def decode(self, ids: np.ndarray) -> str:
-        starts, ends = self.offsets[ids], self.offsets[np.add(ids, 1)]
+        ids = np.asarray(ids, dtype=np.int64)
+        starts, ends = self.offsets[ids], self.offsets[ids + 1]
         lengths = ends - starts
         before = np.cumsum(lengths) - lengths
         return self.data[np.repeat(starts - before, lengths) + np.arange(lengths.sum())].tobytes().decode("utf-8", "replace")
@@ -210,12 +225,20 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
     an end-of-text mark) become these tokens, as tokenizers do by default."""
     tables = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def encode_texts(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        encoder = Encoder(tables.value)
-        for texts in batches:
-            yield pd.Series([encoder.encode(t or "") for t in texts], dtype=object)
+    def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = tables.value.encoder
+        for batch in batches:
+            for rows, data, offsets in text_chunks(batch, text):
+                found = [encoder.encode(data[a:b].tobytes().decode()) for a, b in pairwise(offsets)]
+                yield _with_lists(rows, ids, found)
+
+    rest = docs.drop(ids)
+    return rest.mapInArrow(encode_texts, StructType([*rest.schema.fields, StructField(ids, ArrayType(IntegerType()))]))
+
 
-    return docs.withColumn(ids, F.pandas_udf(encode_texts, "array<int>")(F.col(text)))
+def _with_lists(rows: pa.RecordBatch, name: str, lists: list[np.ndarray]) -> pa.RecordBatch:
+    bounds = np.cumsum([0, *map(len, lists)], dtype=np.int32)
+    return rows.append_column(name, pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(lists))))
 
 
 def decode(tokens: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
@@ -225,12 +248,16 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", te
     cut-up lists hold, become replacement characters."""
     tables = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
-    def decode_ids(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        decoder = Decoder(tables.value)
-        for lists in batches:
-            yield pd.Series(["" if x is None else decoder.decode(np.asarray(x, dtype=np.int64)) for x in lists], dtype=object)
+    def decode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        decoder = tables.value.decoder
+        for batch in batches:
+            lists = batch.column(batch.schema.get_field_index(ids))
+            for row, end in runs(np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]), CHUNK_IDS):
+                texts = [decoder.decode(x.values.to_numpy() if x.is_valid else ()) for x in lists.slice(row, end - row)]
+                yield batch.slice(row, end - row).append_column(text, pa.array(texts, pa.string()))
 
-    return tokens.withColumn(text, F.pandas_udf(decode_ids, "string")(F.col(ids)))
+    rest = tokens.drop(text)
+    return rest.mapInArrow(decode_ids, StructType([*rest.schema.fields, StructField(text, StringType())]))
 
 
 def default_vocabulary_path() -> str:

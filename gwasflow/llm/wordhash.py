@@ -15,6 +15,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 CHUNK_BYTES = 2_000_000
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
@@ -89,12 +90,20 @@ def text_chunks(batch: pa.RecordBatch, column: str = "text") -> Iterator[tuple[p
     A null text counts as empty; one long text makes a run of its own.
     """
     position = batch.schema.get_field_index(column)
-    texts = pa.compute.fill_null(batch.column(position), "").cast(pa.large_binary())
+    texts = pc.fill_null(batch.column(position), "").cast(pa.large_binary())
     bounds = np.frombuffer(texts.buffers()[1], dtype=np.int64)[texts.offset : texts.offset + len(texts) + 1]
     data = np.frombuffer(texts.buffers()[2] or b"", dtype=np.uint8)
-    row = 0
-    while row < len(texts):
-        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + CHUNK_BYTES, side="right")) - 1)
+    for row, end in runs(bounds, CHUNK_BYTES):
         offsets = bounds[row : end + 1]
         yield batch.slice(row, end - row), data[offsets[0] : offsets[-1]], offsets - offsets[0]
+
+
+def runs(bounds: np.ndarray, most: int) -> Iterator[tuple[int, int]]:
+    """Cut rows into runs holding ``most`` items at most, or one row each.
+
+    ``bounds`` says where each row's items begin, and where the last ends."""
+    row = 0
+    while row < len(bounds) - 1:
+        end = max(row + 1, int(np.searchsorted(bounds, bounds[row] + most, side="right")) - 1)
+        yield row, end
         row = end
