@@ -36,8 +36,8 @@ from gwasflow.llm.wordhash import runs, text_chunks
 from gwasflow.sources.tables import load
 
 # How byte-level tokenizers cut text into words before merging.
-WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
-CACHED_WORDS = 500_000
+WORD_PATTERN = r" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
+CACHED_WORDS = 1_000_000
 CACHED_PAIRS = 500_000
 CHUNK_IDS = 500_000
 _NEVER = float("inf")
