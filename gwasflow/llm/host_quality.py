@@ -14,7 +14,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gwasflow.sources.tables import load
+from gwasflow.sources.tables import load, store
 
 WORD = r"[^\x20\x09-\x0D]+"
 BLANKS = " \t\n\x0b\x0c\r"
@@ -94,12 +94,12 @@ def host_verdicts(measured: DataFrame, host: str = "source") -> DataFrame:
     )
 
 
-def judge(docs: DataFrame, host: str = "source") -> DataFrame:
-    """Add the measures, ``failure_rate`` of the document's host and ``kept``.
+def judge(measured: DataFrame, host: str = "source") -> DataFrame:
+    """Add ``failure_rate`` of the document's host, ``host_rejected`` and ``kept``.
 
-    A document is kept if it passes the rules itself and its host isn't
-    rejected."""
-    measured = measure(docs)
+    Takes the result of ``measure``, which is read twice: store it first if
+    that costs less than measuring again.  A document is kept if it passes the
+    rules itself and its host isn't rejected."""
     verdicts = host_verdicts(measured, host).withColumnRenamed("host", "_host").drop("n_documents")
     joined = measured.drop("failure_rate", "host_rejected").join(verdicts, F.col(host).eqNullSafe(F.col("_host")))
     return joined.withColumn("kept", ~F.col("base_failed") & ~F.col("host_rejected")).drop("_host")
@@ -107,5 +107,7 @@ def judge(docs: DataFrame, host: str = "source") -> DataFrame:
 
 def document_quality(spark: SparkSession, data_dir: str) -> DataFrame:
     """Measures and verdict of every document, with its source as the host."""
-    judged = judge(load(spark, data_dir, "documents").select("doc_id", "text", "source"))
-    return judged.select("doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failure_rate")
+    measured = store(measure(load(spark, data_dir, "documents").select("doc_id", "text", "source")).drop("text"), "document-measures")
+    return judge(measured).select(
+        "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed", "kept", "failure_rate"
+    )

@@ -31,9 +31,9 @@ def test_few_failures_do_not_condemn_a_host(spark):
     rows = [("good", good)] * 95 + [("good", bad)] * 5 + [("bad", bad)] * 95 + [("bad", good)] * 5 + [("small", bad), ("small", good), ("small", good), (None, good)]
     rows += [(f"host{i}", good) for i in range(30) for _ in range(10)]
     docs = spark.createDataFrame([(i, t, s) for i, (s, t) in enumerate(rows)], "doc_id long, text string, source string")
-    out = host_quality.judge(docs).collect()
+    out = host_quality.judge(host_quality.measure(docs)).collect()
     assert len(out) == len(rows)
     assert {r.source for r in out if r.host_rejected} == {"bad"}
     assert all(r.kept == (r.text == good and r.source != "bad") for r in out)
-    assert host_quality.judge(docs.limit(0)).count() == 0
-    assert host_quality.judge(docs.limit(1)).count() == 1
+    assert host_quality.judge(host_quality.measure(docs.limit(0))).count() == 0
+    assert host_quality.judge(host_quality.measure(docs.limit(1))).count() == 1
