@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from gwasflow.functions import ship_by_value
 
-from gwasflow.operators.ld import ld_restrict, pair_entries, standardised_effects, variant_blocks
+from gwasflow.operators.ld import entries_within, pair_entries, standardised_effects, variant_blocks
 from gwasflow.sources.tables import cut_lineage
 
 CHAINS = 3
@@ -133,7 +133,7 @@ def auto_model(
     mean effects (averaged over chains and the iterations after burn-in) and
     the (study, chain, iteration, h2, p) trace."""
     eff = standardised_effects(matched)
-    entries = ld_restrict(restricted.select("block", "i", "j", "r"), eff.select("study_id", "SNP"))
+    entries = entries_within(restricted, eff)
     blocks = variant_blocks(entries)
     # Variants in no block get a unit of their own (negative ids).
     unit = F.coalesce(F.col("block"), -F.abs(F.xxhash64("SNP")) - 1)

@@ -146,11 +146,13 @@ def correlate(pairs: DataFrame, keys: tuple[str, ...], x: str, y: str, min_pairs
         F.count(F.lit(1)).alias("pairs"), F.avg(x).alias("_mx"), F.avg(y).alias("_my")
     ).where(F.col("pairs") >= min_pairs)
     dx, dy = F.col(x) - F.col("_mx"), F.col(y) - F.col("_my")
+    varied = (F.min(x) < F.max(x)) & (F.min(y) < F.max(y))  # centred sums of equal values can miss 0 by rounding
     sums = both.join(means, list(keys)).groupBy(*keys, "pairs").agg(
+        varied.alias("_varied"),
         F.sum(dx * dy).alias("_sxy"), F.sum(dx * dx).alias("_sxx"), F.sum(dy * dy).alias("_syy")
     )
     corr = F.when(
-        (F.col("_sxx") > 0) & (F.col("_syy") > 0),
+        F.col("_varied") & (F.col("_sxx") > 0) & (F.col("_syy") > 0),
         F.col("_sxy") / F.sqrt(F.col("_sxx") * F.col("_syy")),
     )
     return sums.select(*keys, "pairs", corr.alias("corr"))

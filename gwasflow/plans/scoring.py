@@ -13,9 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gwasflow.operators import ld, qc, scoring
-from gwasflow.operators import models
-from gwasflow.plans.cleaning import harmonised, study_meta
+from gwasflow.operators import cleaner, ld, models, qc, scoring
+from gwasflow.operators.statistics import effective_n
+from gwasflow.plans.cleaning import audited, harmonised, study_meta
 from gwasflow.sources.tables import cut_lineage, load, output_dir, source_dir
 from gwasflow.sources.writers import read_latest_version, write_partitioned, write_version
 
@@ -42,6 +42,12 @@ def matched(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def matched_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows that passed the whole cleaner, matched to the target map."""
+    tagged, _, _ = audited(spark, data_dir)
+    return scoring.match_alleles(cleaner.cleaned_rows(tagged), prepare_variant_map(spark, data_dir), study_meta(spark, data_dir))
+
+
 def match_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study and SNP: target alleles, aligned effect, flipped, reversed."""
     return matched(spark, data_dir).select("study_id", "SNP", "A1", "A2", "effect", "flipped", "reversed")
@@ -185,6 +191,37 @@ def auto_chain_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.auto_model(m, restricted).trace
 
 
+def _checked_inputs(spark: SparkSession, data_dir: str, m: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Matched variants for the score models, and their LD entries.
+
+    Variants of checked studies stay only if the SD check found them good.
+    Those without a sample size get the study's stated one, so every study
+    with effects and standard errors can be scored."""
+    bad = sd_check(spark, data_dir).where(F.coalesce("bad", F.lit(True))).select("study_id", "SNP")
+    files = load(spark, data_dir, "study_files")
+    stated = files.select("study_id", F.coalesce(effective_n(F.col("n_cases"), F.col("n_controls")), F.col("sample_n").cast("double")).alias("_stated"))
+    sized = m.join(bad, ["study_id", "SNP"], "left_anti").join(stated, "study_id", "left")
+    m = cut_lineage(sized.withColumn("N", F.coalesce("N", effective_n(F.col("NCAS"), F.col("NCON")), "_stated")).drop("_stated"))
+    return m, cut_lineage(ld.ld_restrict(load(spark, data_dir, "ld_entries"), m))
+
+
+def _per_allele(weights: DataFrame, m: DataFrame) -> DataFrame:
+    """Model weights, which are per standard deviation, as effects per allele."""
+    scale = m.select("study_id", "SNP", (F.col("SE") * F.sqrt("N")).alias("_scale"))
+    return weights.join(scale, ["study_id", "SNP"]).withColumn("weight", F.col("weight") * F.col("_scale")).drop("_scale")
+
+
+def heritability(m: DataFrame, restricted: DataFrame) -> DataFrame:
+    """``study_id, h2, estimated`` for every study of ``m``.
+
+    The LD-score estimate where it is a possible heritability; other studies,
+    marked by ``estimated`` false, get ``DEFAULT_H2``."""
+    fit = ld.ldsc(m, ld.ld_scores(restricted, m)).select("study_id", F.col("h2").alias("_fit"))
+    usable = F.coalesce((F.col("_fit") > 0) & (F.col("_fit") <= 1), F.lit(False))
+    joined = m.select("study_id").distinct().join(fit, "study_id", "left")
+    return joined.select("study_id", F.when(usable, F.col("_fit")).otherwise(DEFAULT_H2).alias("h2"), usable.alias("estimated"))
+
+
 def build_polygenic_score(spark: SparkSession, data_dir: str, h2: float | None = None) -> DataFrame:
     """The whole scoring stage for every cleaned study.
 
@@ -193,21 +230,11 @@ def build_polygenic_score(spark: SparkSession, data_dir: str, h2: float | None =
     usable estimate fall back to the default); infinitesimal and auto weights
     are computed and every sample is scored with both in one genotype pass.
     Returns ``study_id, model, sample_id, score, variants_used``."""
-    m = matched(spark, data_dir)
-    bad = sd_check(spark, data_dir).where(F.coalesce("bad", F.lit(False))).select("study_id", "SNP")
-    m = cut_lineage(m.join(bad, ["study_id", "SNP"], "left_anti"))
-    restricted = cut_lineage(ld.ld_restrict(load(spark, data_dir, "ld_entries"), m))
-    if h2 is None:
-        fit = ld.ldsc(m, ld.ld_scores(restricted, m))
-        h2_table = m.select("study_id").distinct().join(fit, "study_id", "left").select(
-            "study_id",
-            F.when((F.col("h2") > 0) & (F.col("h2") <= 1), F.col("h2")).otherwise(F.lit(DEFAULT_H2)).alias("h2"),
-        )
-    else:
-        h2_table = m.select("study_id").distinct().withColumn("h2", F.lit(float(h2)))
+    m, restricted = _checked_inputs(spark, data_dir, matched_cleaned(spark, data_dir))
+    h2_table = heritability(m, restricted) if h2 is None else m.select("study_id").distinct().withColumn("h2", F.lit(float(h2)))
     inf = ld.weights_inf(m, restricted, h2_table).withColumn("model", F.lit("inf"))
     auto = models.auto_model(m, restricted).weights.withColumn("model", F.lit("auto"))
-    weights = inf.unionByName(auto)
+    weights = _per_allele(inf.unionByName(auto), m)
     return scoring.weighted_scores(
         weights, load(spark, data_dir, "genotype_dosages"), ("study_id", "model"), "weight"
     ).select("study_id", "model", "sample_id", "score", "variants_used")
@@ -218,17 +245,15 @@ def score_batch_from_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     (``both`` gives an inf and an auto score), in one genotype pass.
     Written per score_name (``model_scores`` below the shared folder)."""
     manifest = current_manifest(spark, data_dir).select("study_id", "score_name", F.col("model").alias("requested"))
-    m = matched(spark, data_dir).join(manifest.select("study_id"), "study_id", "left_semi")
-    bad = sd_check(spark, data_dir).where(F.coalesce("bad", F.lit(False))).select("study_id", "SNP")
-    m = cut_lineage(m.join(bad, ["study_id", "SNP"], "left_anti"))
-    restricted = cut_lineage(ld.ld_restrict(load(spark, data_dir, "ld_entries"), m))
-    weights = ld.weights_inf(m, restricted, DEFAULT_H2).withColumn("model", F.lit("inf")).unionByName(
+    m = matched_cleaned(spark, data_dir).join(manifest.select("study_id"), "study_id", "left_semi")
+    m, restricted = _checked_inputs(spark, data_dir, m)
+    weights = ld.weights_inf(m, restricted, heritability(m, restricted)).withColumn("model", F.lit("inf")).unionByName(
         models.auto_model(m, restricted).weights.withColumn("model", F.lit("auto"))
     )
     wanted = manifest.withColumn(
         "model", F.explode(F.when(F.col("requested") == "both", F.array(F.lit("inf"), F.lit("auto"))).otherwise(F.array("requested")))
     )
-    weights = weights.join(wanted, ["study_id", "model"])
+    weights = _per_allele(weights, m).join(wanted, ["study_id", "model"])
     scores = scoring.weighted_scores(
         weights, load(spark, data_dir, "genotype_dosages"), ("score_name", "study_id", "model"), "weight"
     ).select("score_name", "study_id", "model", "sample_id", "score", "variants_used")

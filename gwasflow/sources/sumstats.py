@@ -109,11 +109,11 @@ def split_locus(stats: DataFrame) -> DataFrame:
     """Chromosome and position from a ``chr:pos`` MARKER.
 
     CHR is the text before the first ':'; ORIGBP the rest read as a whole
-    number (null when it is not one); no ':' gives both null."""
+    number (null when it is not one, or beyond 64 bits); no ':' gives both null."""
     m = F.col("MARKER")
     has_colon = F.instr(m, ":") > 0
     after = F.expr("substring(MARKER, instr(MARKER, ':') + 1)")
-    pos = F.when(after.rlike(r"^[+-]?[0-9]+$"), after.cast("long"))
+    pos = F.when(after.rlike(r"^[+-]?[0-9]+$"), after.try_cast("long"))
     return stats.where(m.isNotNull()).select(
         "study_id", "SNP", "MARKER",
         F.when(has_colon, F.substring_index(m, ":", 1)).alias("CHR"),

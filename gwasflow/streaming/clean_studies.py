@@ -20,7 +20,7 @@ from gwasflow.operators import cleaner, harmonise as hz
 from gwasflow.sources import sumstats as ss
 from gwasflow.sources.tables import cut_lineage, load
 from gwasflow.sources.writers import write_partitioned
-from gwasflow.streaming.stats_ingest import state_dir, stream_source
+from gwasflow.streaming.stats_ingest import FILES_PER_BATCH, state_dir, stream_source
 
 
 def clean_touched(stats_store: str, cleaned_path: str, meta: DataFrame, panel: DataFrame):
@@ -46,11 +46,11 @@ def clean_touched(stats_store: str, cleaned_path: str, meta: DataFrame, panel: D
 
 
 def run_clean_studies(
-    spark: SparkSession, folder: str, name: str, meta: DataFrame, panel: DataFrame, base: str
+    spark: SparkSession, folder: str, name: str, meta: DataFrame, panel: DataFrame, base: str, files_per_batch: int = FILES_PER_BATCH
 ) -> DataFrame:
     """Drain the statistics stream through the incremental cleaner and
     return the cleaned rows of every study seen so far."""
-    rows = stream_source(spark, folder, name)
+    rows = stream_source(spark, folder, name, files_per_batch)
     q = (
         rows.writeStream.foreachBatch(clean_touched(f"{base}/raw", f"{base}/cleaned", meta, panel))
         .option("checkpointLocation", f"{base}/checkpoints/stats")

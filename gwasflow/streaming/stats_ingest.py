@@ -26,9 +26,10 @@ from gwasflow.sources.tables import source_dir
 
 # Distinct rows loaded later than this after a study's first row are late.
 LATE_AFTER = "INTERVAL 1 DAY"
+FILES_PER_BATCH = 100
 
 
-def stream_source(spark: SparkSession, folder: str, name: str, max_files: int = 1) -> DataFrame:
+def stream_source(spark: SparkSession, folder: str, name: str, max_files: int = FILES_PER_BATCH) -> DataFrame:
     """A file stream over the Parquet files ``name`` in ``folder`` (a glob
     such as ``part-*.parquet`` is allowed), oldest files first, with the
     schema fixed from the files' own footers."""
@@ -42,8 +43,11 @@ def stream_source(spark: SparkSession, folder: str, name: str, max_files: int =
 
 
 def row_key(df: DataFrame) -> F.Column:
-    """Content key of a whole row: equal rows (nulls equal) share it."""
-    return F.sha2(F.to_json(F.struct(*[F.col(c) for c in df.columns])), 256)
+    """Content key of a whole row: equal rows (nulls equal) share it.
+
+    Timestamps count to the microsecond, and 0.0 equals -0.0."""
+    exact = {"timestamp": F.unix_micros, "double": lambda c: c + F.lit(0.0), "float": lambda c: c + F.lit(0.0)}
+    return F.sha2(F.to_json(F.struct(*[exact.get(kind, lambda c: c)(F.col(name)).alias(name) for name, kind in df.dtypes])), 256)
 
 
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -51,10 +55,10 @@ def state_dir(spark: SparkSession, job: str, source: str) -> str:
     return source_dir(spark, job, source)
 
 
-def run_stats_ingest(spark: SparkSession, folder: str, name: str, base: str) -> DataFrame:
+def run_stats_ingest(spark: SparkSession, folder: str, name: str, base: str, files_per_batch: int = FILES_PER_BATCH) -> DataFrame:
     """Run both queries until the source is drained and return the result:
     per study rows, distinct rows, late distinct rows, first and last load."""
-    rows = stream_source(spark, folder, name)
+    rows = stream_source(spark, folder, name, files_per_batch)
     distinct = rows.withColumn("row_key", row_key(rows)).dropDuplicates(["row_key"])
     q1 = (
         distinct.writeStream.format("parquet")

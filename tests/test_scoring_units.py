@@ -114,6 +114,25 @@ def test_weights_inf_equals_dense_solve(spark):
     assert math.isclose(got["d"], b["d"] / (1 + shrink)) and math.isclose(got["e"], b["e"] / (1 + shrink))
 
 
+def test_ld_entries_stay_with_their_study(spark):
+    entries, matched = _ld_fixture(spark)
+    many = matched.unionByName(matched.withColumn("study_id", F.lit(2).cast("long"))).unionByName(matched.where("SNP <> 'b'").withColumn("study_id", F.lit(3).cast("long")))
+    kept = ld.entries_within(ld.ld_restrict(entries, many), many.where("SNP <> 'd'"))
+    assert {r.study_id: r["count"] for r in kept.groupBy("study_id").count().collect()} == {1: 6, 2: 6, 3: 3}
+
+
+def test_variants_without_effect_count_towards_the_study(spark):
+    _, matched = _ld_fixture(spark)
+    more = matched.unionByName(matched.where("SNP = 'a'").withColumns({"SNP": F.lit("z"), "effect": F.lit(None).cast("double"), "N": F.lit(9000.0)}))
+    out = ld.standardised_effects(more).collect()
+    assert {r.SNP for r in out} == set("abcde") and {(r.M, r.N_med) for r in out} == {(6, 1000.0)}
+
+
+def test_correlation_of_equal_values_is_null(spark):
+    pairs = spark.createDataFrame([("a", 0.1, float(i)) for i in range(3)], "k string, x double, y double")
+    assert scoring.correlate(pairs, ("k",), "x", "y").first()["corr"] is None
+
+
 def test_auto_model_runs_and_traces_every_iteration(spark):
     entries, matched = _ld_fixture(spark)
     result = models.auto_model(matched, ld.ld_restrict(entries, matched), chains=2, burn_in=2, iterations=4)

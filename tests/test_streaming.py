@@ -14,7 +14,7 @@ from gwasflow.sources.uploads import parse_uploads
 from gwasflow.sources import sumstats as ss
 from gwasflow.sources.tables import load
 from gwasflow.streaming.clean_studies import run_clean_studies
-from gwasflow.streaming.stats_ingest import ingest_result, run_stats_ingest
+from gwasflow.streaming.stats_ingest import ingest_result, row_key, run_stats_ingest
 from gwasflow.streaming.upload_ingest import run_upload_ingest
 
 BATCH_TOTALS = """
@@ -105,3 +105,9 @@ def test_incremental_cleaning_equals_batch_clean(spark, data_root, scratch):
     want = cleaner.cleaned_rows(tagged)
     cols = want.columns
     assert sorted(map(repr, map(tuple, got.select(*cols).collect()))) == sorted(map(repr, map(tuple, want.collect())))
+
+
+def test_rows_a_microsecond_apart_are_different(spark):
+    times = ["2024-01-01 00:00:00.000001", "2024-01-01 00:00:00.000002", "2024-01-01 00:00:00.000002"]
+    rows = spark.createDataFrame([(t, x) for t, x in zip(times, [0.0, 0.0, -0.0])], "t string, x double").selectExpr("cast(t as timestamp) t", "x")
+    assert rows.select(row_key(rows)).distinct().count() == 2

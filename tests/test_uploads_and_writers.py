@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from builders import study_files
 from gwasflow.sources import sumstats as ss
 from gwasflow.sources.uploads import parse_uploads
-from gwasflow.sources.writers import read_latest_version, read_written_sumstats, write_sumstats, write_version
+from gwasflow.sources.writers import read_by_chromosome, read_latest_version, read_written_sumstats, write_by_chromosome, write_sumstats, write_version
 
 LINE_SCHEMA = "study_id long, line_no long, line string"
 
@@ -55,7 +55,7 @@ def test_sumstats_round_trip_and_per_study_replacement(spark, scratch):
     out = tempfile.mkdtemp(prefix="write-", dir=scratch)
     typed = ss.read_sumstats(spark.createDataFrame([
         (1, "rs1", "1", 5, None, "A", "G", None, None, None, None, None, 0.1, None, 0.02, "0.5"),
-        (1, "rs1", "1", 5, None, "A", "G", None, None, None, None, None, 0.1, None, 0.02, "0.5"),
+        (1, " rs1 ", "1", 5, None, "A", "G", None, None, None, None, None, 0.1, None, 0.02, "0.5"),
         (2, "rs2", "2", 6, "2:6", "C", "T", 0.2, None, 100.0, None, None, None, 1.5, None, "NA"),
     ], "study_id long, SNP string, CHR string, ORIGBP long, MARKER string, A1 string, A2 string, FREQ double, "
        "INFO double, N double, NCAS double, NCON double, BETA double, OR double, SE double, P string"
@@ -77,3 +77,16 @@ def test_versioned_table_reads_newest(spark, scratch):
     write_version(spark.createDataFrame([(1, "a")], schema), root)
     write_version(spark.createDataFrame([(2, "b")], schema), root)
     assert [tuple(r) for r in read_latest_version(spark, root, schema).collect()] == [(2, "b")]
+
+
+def test_panel_by_chromosome_reads_back_as_written(spark, scratch):
+    out = tempfile.mkdtemp(prefix="panel-", dir=scratch)
+    panel = spark.createDataFrame([("rs1", "1", 5), ("rs2", "22", 6), ("rs3", "22", 7)], "SNP string, CHR string, BP long")
+    assert {r.CHR: r.rows for r in write_by_chromosome(panel, out).collect()} == {"1": 1, "22": 2}
+    back = read_by_chromosome(spark, out, panel.schema)
+    assert back.schema == panel.schema and sorted(back.collect()) == sorted(panel.collect())
+
+
+def test_locus_beyond_64_bits_is_null(spark):
+    rows = spark.createDataFrame([(1, "a", "1:99999999999999999999"), (1, "b", "X:12")], "study_id long, SNP string, MARKER string")
+    assert {(r.SNP, r.CHR, r.ORIGBP) for r in ss.split_locus(rows).collect()} == {("a", "1", None), ("b", "X", 12)}
