@@ -37,7 +37,7 @@ from gwasflow.sources.tables import load
 
 # How byte-level tokenizers cut text into words before merging.
 WORD_PATTERN = r" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 CACHED_PAIRS = 500_000
 CHUNK_IDS = 500_000
 _NEVER = float("inf")
