@@ -37,7 +37,7 @@ from gwasflow.sources.tables import load
 
 # How byte-level tokenizers cut text into words before merging.
 WORD_PATTERN = r" ?\p{L}++|'(?:s|t|re|ve|m|ll|d)| ?\p{N}++| ?[^\s\p{L}\p{N}]++|\s+(?!\S)|\s+"
-CACHED_WORDS = 600_000
+CACHED_WORDS = 1_000_000
 CACHED_PAIRS = 500_000
 CHUNK_IDS = 500_000
 _NEVER = float("inf")
@@ -51,9 +51,13 @@ def _byte_alphabet() -> dict[str, int]:
 
 
 class Vocabulary:
-    """Tokens, merges and added tokens of one vocabulary file."""
+    """Tokens, merges and added tokens of one vocabulary file.
 
-    def __init__(self, path: str):
+    Each Python worker keeps the tokens of up to ``cached_words`` words, at
+    about 200 bytes a word: more are faster, fewer take less memory."""
+
+    def __init__(self, path: str, cached_words: int = CACHED_WORDS):
+        self.cached_words = cached_words
         with open(path, encoding="utf-8") as file:
             spec = json.load(file)
         alphabet = _byte_alphabet()
@@ -101,7 +105,7 @@ class Encoder:
         self.words = regex.compile(WORD_PATTERN)
         self.added = vocabulary.added
         self.special = regex.compile("(" + "|".join(map(regex.escape, sorted(self.added, key=len, reverse=True))) + ")") if self.added else None
-        self.cache = _WordCache(self)
+        self.cache = _WordCache(self, vocabulary.cached_words)
 
     def encode(self, text: str) -> np.ndarray:
         """Token ids of a text, merges applied within each word."""
@@ -191,13 +195,13 @@ class _WordCache(dict):
 
     Once full it keeps what it has: frequent words come early."""
 
-    def __init__(self, encoder: Encoder):
+    def __init__(self, encoder: Encoder, most: int):
         super().__init__()
-        self.encoder = encoder
+        self.encoder, self.most = encoder, most
 
     def __missing__(self, word: str) -> bytes:
         out = array("i", self.encoder.encode_word(word.encode())).tobytes()
-        if len(self) < CACHED_WORDS:
+        if len(self) < self.most:
             self[word] = out
         return out
 
