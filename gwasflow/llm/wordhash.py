@@ -17,7 +17,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-CHUNK_BYTES = 1_000_000
+CHUNK_BYTES = 250_000
 _BASE = 0x9E3779B97F4A7C15  # odd, so it has an inverse modulo 2**64
 _SPACES = np.zeros(256, dtype=bool)
 _SPACES[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
@@ -46,7 +46,7 @@ def _powers(size: int) -> tuple[np.ndarray, np.ndarray]:
 
 
 def _prefix_sums(symbols: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    size = 1 << max(20, int(len(symbols) + 1).bit_length())
+    size = 1 << max(18, int(len(symbols) + 1).bit_length())
     power, inverse = _powers(size)
     sums = np.zeros(len(symbols) + 1, dtype=np.uint64)
     np.cumsum(symbols * power[: len(symbols)], out=sums[1:])
