@@ -221,12 +221,13 @@ class Decoder:
         return self.data[np.repeat(starts - before, lengths) + np.arange(lengths.sum())].tobytes().decode("utf-8", "replace")
 
 
-def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "token_ids") -> DataFrame:
+def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str = "token_ids", keep_text: bool = True) -> DataFrame:
     """Add the token ids of each whole text as ``array<int>``.
 
     Null and empty texts have no tokens.  All rows and columns stay; a column
     already called ``ids`` is replaced.  The strings of added tokens (such as
-    an end-of-text mark) become these tokens, as tokenizers do by default."""
+    an end-of-text mark) become these tokens, as tokenizers do by default.
+    Without ``keep_text`` the texts don't travel back from Python."""
     tables = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def encode_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -234,10 +235,11 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, text: str = "text", ids: str
         for batch in batches:
             for rows, data, offsets in text_chunks(batch, text):
                 found = [encoder.encode(data[a:b].tobytes().decode()) for a, b in pairwise(offsets)]
-                yield _with_lists(rows, ids, found)
+                yield _with_lists(rows.select(kept), ids, found)
 
     rest = docs.drop(ids)
-    return rest.mapInArrow(encode_texts, StructType([*rest.schema.fields, StructField(ids, ArrayType(IntegerType()))]))
+    kept = [c for c in rest.columns if keep_text or c != text]
+    return rest.mapInArrow(encode_texts, StructType([*(rest.schema[c] for c in kept), StructField(ids, ArrayType(IntegerType()))]))
 
 
 def _with_lists(rows: pa.RecordBatch, name: str, lists: list[np.ndarray]) -> pa.RecordBatch:
@@ -245,11 +247,12 @@ def _with_lists(rows: pa.RecordBatch, name: str, lists: list[np.ndarray]) -> pa.
     return rows.append_column(name, pa.ListArray.from_arrays(pa.array(bounds), pa.array(np.concatenate(lists))))
 
 
-def decode(tokens: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", text: str = "decoded") -> DataFrame:
+def decode(tokens: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", text: str = "decoded", keep_ids: bool = True) -> DataFrame:
     """Add the text that each list of token ids stands for.
 
     Null lists give an empty text.  Bytes that aren't valid UTF-8, which only
-    cut-up lists hold, become replacement characters."""
+    cut-up lists hold, become replacement characters.  Without ``keep_ids`` the
+    lists don't travel back from Python."""
     tables = tokens.sparkSession.sparkContext.broadcast(vocabulary)
 
     def decode_ids(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -258,10 +261,11 @@ def decode(tokens: DataFrame, vocabulary: Vocabulary, ids: str = "token_ids", te
             lists = batch.column(batch.schema.get_field_index(ids))
             for row, end in runs(np.cumsum([0, *lists.value_lengths().fill_null(0).to_pylist()]), CHUNK_IDS):
                 texts = [decoder.decode(x.values.to_numpy() if x.is_valid else ()) for x in lists.slice(row, end - row)]
-                yield batch.slice(row, end - row).append_column(text, pa.array(texts, pa.string()))
+                yield batch.slice(row, end - row).select(kept).append_column(text, pa.array(texts, pa.string()))
 
     rest = tokens.drop(text)
-    return rest.mapInArrow(decode_ids, StructType([*rest.schema.fields, StructField(text, StringType())]))
+    kept = [c for c in rest.columns if keep_ids or c != ids]
+    return rest.mapInArrow(decode_ids, StructType([*(rest.schema[c] for c in kept), StructField(text, StringType())]))
 
 
 def default_vocabulary_path() -> str:
@@ -273,10 +277,11 @@ def token_digests(spark: SparkSession, data_dir: str, vocabulary_path: str | Non
     """Encode and decode every document; per document, the number of tokens and
     SHA-256 digests of the ids and of the decoded text."""
     vocabulary = Vocabulary(vocabulary_path or default_vocabulary_path())
-    encoded = encode(load(spark, data_dir, "documents").select("doc_id", "text"), vocabulary).drop("text")
-    return decode(encoded, vocabulary).select(
+    encoded = encode(load(spark, data_dir, "documents").select("doc_id", "text"), vocabulary, keep_text=False).select(
         "doc_id",
         F.size("token_ids").cast("long").alias("n_tokens"),
         F.sha2(F.array_join("token_ids", ","), 256).alias("ids_sha256"),
-        F.sha2("decoded", 256).alias("decoded_sha256"),
+        "token_ids",
     )
+    decoded = decode(encoded, vocabulary, keep_ids=False)
+    return decoded.select("doc_id", "n_tokens", "ids_sha256", F.sha2("decoded", 256).alias("decoded_sha256"))

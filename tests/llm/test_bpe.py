@@ -42,6 +42,10 @@ def test_encode_and_decode_rows(spark, vocabulary, library):
     assert [r.decoded for r in out] == [t or "" for t in texts]
     assert [r.token_ids for r in out] == [library.encode(t or "", add_special_tokens=False).ids for t in texts]
     assert bpe.encode(rows.limit(0), vocabulary).count() == 0
+    short = bpe.encode(rows, vocabulary, keep_text=False)
+    assert short.columns == ["doc_id", "token_ids"]
+    again = bpe.decode(short, vocabulary, keep_ids=False).orderBy("doc_id").collect()
+    assert [r.asDict() for r in again] == [{"doc_id": i, "decoded": t or ""} for i, t in enumerate(texts)]
 
 
 def test_digests_cover_every_document(spark, data_root):
