@@ -41,8 +41,8 @@ def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
     """Token ids of every document, in the same order."""
     vocabulary = bpe.Vocabulary(bpe.default_vocabulary_path(), cached_words=100_000)  # workers stay alive for all stages
-    encoded = bpe.encode(docs, vocabulary)
-    return encoded.select("doc_id", "lang", "source", "token_ids", F.size("token_ids").alias("n_tokens"))
+    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary, keep_text=False)
+    return encoded.withColumn("n_tokens", F.size("token_ids"))
 
 
 STAGES = [
