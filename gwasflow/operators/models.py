@@ -3,11 +3,12 @@ the heritability h2 and the causal share p of each study.
 
 Effects are standardised (b = effect / (SE sqrt(N))).  A variant is causal
 with probability p, and then its effect has variance h2 / (M p).  One
-round updates every (study, LD block, chain) in parallel with one Gibbs
-sweep at the current (p, h2) of its study and chain, in a ``mapInPandas``
+round updates every (study, LD block, chain) in parallel with several Gibbs
+sweeps at the current (p, h2) of its study and chain, in a ``mapInPandas``
 task per batch of blocks; the new effects and per-block sufficient
 statistics are checkpointed, and a small per-(study, chain) aggregate then
-draws the next p and h2.  The number of rounds is fixed, so the driver loop
+draws the next p and h2.  Chains start at causal shares a factor of ten apart,
+so that the trace shows whether they have come together.  The number of rounds is fixed, so the driver loop
 schedules jobs only and never touches the data.
 """
 
@@ -29,7 +30,8 @@ from gwasflow.sources.tables import cut_lineage
 CHAINS = 3
 BURN_IN = 5
 ITERATIONS = 15
-P_INIT = 0.1
+SWEEPS = 10
+P_INIT = 0.3
 H2_INIT = 0.1
 P_BOUNDS = (1e-5, 1.0)
 H2_BOUNDS = (1e-4, 1.0)
@@ -65,7 +67,7 @@ def _block_matrix(k: int, pa, pb, pr) -> np.ndarray:
     return r
 
 
-def _sweep_batches(iteration: int, burn_in: int, seed: int):
+def _sweep_batches(iteration: int, burn_in: int, sweeps: int, seed: int):
     def sweep(batches):
         for pdf in batches:
             out = []
@@ -80,14 +82,15 @@ def _sweep_batches(iteration: int, burn_in: int, seed: int):
                 shrink = 1.0 / (1.0 + 1.0 / slab)
                 sd = np.sqrt(shrink / n)
                 odds = (1.0 - p) / p * np.sqrt(1.0 + slab)
-                for j in range(k):
-                    res = b[j] - (r[j] @ beta - beta[j])
-                    expo = min(0.5 * res * res * n * shrink, 700.0)
-                    postp = 1.0 / (1.0 + odds * np.exp(-expo))
-                    beta[j] = rng.normal(shrink * res, sd) if rng.random() < postp else 0.0
-                total = np.asarray(row.beta_sum, dtype=float)
-                if iteration >= burn_in:
-                    total = total + beta
+                total = np.array(row.beta_sum, dtype=float)
+                for _ in range(sweeps):
+                    for j in range(k):
+                        res = b[j] - (r[j] @ beta - beta[j])
+                        expo = min(0.5 * res * res * n * shrink, 700.0)
+                        postp = 1.0 / (1.0 + odds * np.exp(-expo))
+                        beta[j] = rng.normal(shrink * res, sd) if rng.random() < postp else 0.0
+                    if iteration >= burn_in:
+                        total += beta
                 out.append((row.study_id, row.unit, row.chain, beta.tolist(), total.tolist(),
                             int(np.count_nonzero(beta)), float(beta @ r @ beta)))
             yield pd.DataFrame(out, columns=[f.name for f in _STATE_SCHEMA.fields])
@@ -125,13 +128,15 @@ def auto_model(
     chains: int = CHAINS,
     burn_in: int = BURN_IN,
     iterations: int = ITERATIONS,
+    sweeps: int = SWEEPS,
     seed: int = 42,
 ) -> AutoResult:
     """Run the auto model for every study of ``matched`` over its LD blocks.
 
     Variants without LD entries are blocks of their own.  Returns posterior
     mean effects (averaged over chains and the iterations after burn-in) and
-    the (study, chain, iteration, h2, p) trace."""
+    the (study, chain, iteration, h2, p) trace.  Each iteration makes ``sweeps``
+    Gibbs sweeps before it draws h2 and p."""
     eff = standardised_effects(matched)
     entries = entries_within(restricted, eff)
     blocks = variant_blocks(entries)
@@ -159,21 +164,21 @@ def auto_model(
     ))
     studies = block_table.select("study_id", "M").distinct()
     params = cut_lineage(studies.select(
-        "study_id", chain_ids, F.lit(0).alias("iteration"), F.lit(P_INIT).alias("p"), F.lit(H2_INIT).alias("h2")
-    ))
+        "study_id", chain_ids, F.lit(0).alias("iteration"), F.lit(H2_INIT).alias("h2")
+    ).withColumn("p", F.greatest(P_INIT / F.pow(F.lit(10.0), F.col("chain") - 1), F.lit(P_BOUNDS[0]))))
     traces = []
     for it in range(1, iterations + 1):
         joined = block_table.join(state, ["study_id", "unit"]).join(
             params.select("study_id", "chain", "p", "h2"), ["study_id", "chain"]
         )
-        state = cut_lineage(joined.mapInPandas(_sweep_batches(it, burn_in, seed), _STATE_SCHEMA))
+        state = cut_lineage(joined.mapInPandas(_sweep_batches(it, burn_in, sweeps, seed), _STATE_SCHEMA))
         stats = state.groupBy("study_id", "chain").agg(
             F.sum("n_causal").alias("n_causal"), F.sum("h2_part").alias("h2_sum")
         ).join(studies, "study_id")
         params = cut_lineage(stats.mapInPandas(_draw_params(it, seed), _PARAM_SCHEMA))
         traces.append(params)
         state = state.select("study_id", "unit", "chain", "beta", "beta_sum")
-    kept = max(1, iterations - burn_in + 1)
+    kept = max(1, iterations - burn_in + 1) * sweeps
     weights = (
         state.join(block_table.select("study_id", "unit", "snps"), ["study_id", "unit"])
         .select("study_id", "chain", F.explode(F.arrays_zip("snps", "beta_sum")).alias("e"))

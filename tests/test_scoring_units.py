@@ -143,6 +143,27 @@ def test_auto_model_runs_and_traces_every_iteration(spark):
     assert all(0 < r.p <= 1 and 0 < r.h2 <= 1 for r in trace)
 
 
+def test_auto_model_finds_the_simulated_parameters(spark):
+    size, causal, n = 400, 20, 50_000.0
+    rng = np.random.default_rng(3)
+    beta = np.zeros(size)
+    beta[rng.choice(size, causal, replace=False)] = rng.normal(0, math.sqrt(0.25 / causal), causal)
+    r = np.kron(np.eye(size // 2), [[1, 0.3], [0.3, 1]])
+    b = r @ beta + np.linalg.cholesky(r) @ rng.normal(0, 1 / math.sqrt(n), size)
+    names = [f"v{i:03}" for i in range(size)]
+    entries = spark.createDataFrame([(i // 2, names[i], names[j], float(r[i, j])) for i in range(size) for j in range(i, i // 2 * 2 + 2)],
+                                    "block long, i string, j string, r double")
+    matched = spark.createDataFrame([(1, v, float(e), 1 / math.sqrt(n), n) for v, e in zip(names, b)],
+                                    "study_id long, SNP string, effect double, SE double, N double")
+    result = models.auto_model(matched, ld.ld_restrict(entries, matched))
+    weights = {w.SNP: w.weight for w in result.weights.collect()}
+    assert max(abs(weights[v] - x) for v, x in zip(names, beta)) < 0.03
+    late = result.trace.where(F.col("iteration") >= models.BURN_IN).groupBy("chain").agg(F.avg("h2").alias("h2"), F.avg("p").alias("p")).collect()
+    assert len(late) == models.CHAINS
+    for chain in late:  # each started at another causal share
+        assert abs(chain.h2 - beta @ r @ beta) < 0.02 and abs(chain.p - causal / size) < 0.02
+
+
 def test_sd_check_flags(spark):
     meta = ss.study_meta(study_files(spark, [{"study_id": 1, "binary_trait": True, "n_cases": 1000, "n_controls": 1000,
                                               "header": ["SNP", "A1", "A2", "BETA", "SE", "P"]}]))
