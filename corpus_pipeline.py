@@ -2,7 +2,8 @@
 
 Toxic documents go first, then all but one of each group of near-duplicates,
 then passages that remaining documents share.  The rest is mixed from its
-sources along a curriculum and encoded, in training order.
+sources along a curriculum and encoded.  Stored tables don't keep the order of
+their rows, so ``position`` says it: sort by it to read in training order.
 
     python -c "import corpus_pipeline as c; c.run(spark, '/data/corpus')"
 
@@ -34,14 +35,15 @@ def cut_repeats(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFram
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Documents in training order, as often as their source's target asks."""
-    return curriculum.mix(docs)
+    """Documents as often as their source's target asks; ``position`` grows along
+    the training order (with gaps)."""
+    return curriculum.mix(docs).withColumn("position", F.monotonically_increasing_id())
 
 
 def encode(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Token ids of every document, in the same order."""
+    """Token ids of every document, with its position in the training order."""
     vocabulary = bpe.Vocabulary(bpe.default_vocabulary_path(), cached_words=100_000)  # workers stay alive for all stages
-    encoded = bpe.encode(docs.select("doc_id", "lang", "source", "text"), vocabulary, keep_text=False)
+    encoded = bpe.encode(docs.select("position", "doc_id", "lang", "source", "text"), vocabulary, keep_text=False)
     return encoded.withColumn("n_tokens", F.size("token_ids"))
 
 
