@@ -10,33 +10,61 @@ Everything is expressed in built-in column functions.
 
 from __future__ import annotations
 
+import re
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gwasflow.sources.tables import load
 
+
+def _gnu(name: str, short: str, version: int) -> list[str]:
+    versions = [f"{v}{end}" for v in (f"version {version}", f"v{version}", f"v {version}", f"{version}") for end in ("", " 0")]
+    full = [f"{gnu}{name} {v}" for gnu in ("gnu ", "") for v in versions]
+    return full + [f"{gnu}{short}{gap}{v}" for gnu in ("gnu ", "") for gap in (" ", "") for v in versions]
+
+
+def _creative_commons(short: str, name: str) -> list[str]:
+    titles = [f"creative commons {name} 4 0 international", f"{name} 4 0 international", f"cc {short} 4 0", f"creative commons {short} 4 0"]
+    return [title + end for title in titles for end in ("", " license", f" cc {short} 4 0", f" cc {short} 4 0 license", f" license cc {short} 4 0")]
+
+
 # Ways to name a licence after "licensed under" and the like.
 NAMES = {
-    "MIT": ["mit license", "mit licence", "terms of the mit license"],
-    "Apache-2.0": ["apache license version 2 0", "apache license 2 0", "apache 2 0 license"],
-    "BSD-2-Clause": ["bsd 2 clause license", "simplified bsd license"],
-    "BSD-3-Clause": ["bsd 3 clause license", "new bsd license"],
-    "GPL-2.0": ["gnu general public license version 2", "gnu general public license v2", "gnu gpl v2", "gplv2"],
-    "GPL-3.0": ["gnu general public license version 3", "gnu general public license v3", "gnu gpl v3", "gplv3"],
-    "LGPL-3.0": ["gnu lesser general public license version 3", "gnu lgpl v3", "lgplv3"],
-    "AGPL-3.0": ["gnu affero general public license version 3", "gnu agpl v3", "agplv3"],
-    "MPL-2.0": ["mozilla public license version 2 0", "mozilla public license 2 0"],
-    "CC0-1.0": ["cc0 1 0", "cc0 1 0 universal"],
-    "CC-BY-4.0": ["cc by 4 0", "creative commons attribution 4 0 international license"],
-    "CC-BY-SA-4.0": ["cc by sa 4 0", "creative commons attribution sharealike 4 0 international license"],
-    "CC-BY-NC-4.0": ["cc by nc 4 0", "creative commons attribution noncommercial 4 0 international license"],
-    "CC-BY-ND-4.0": ["cc by nd 4 0", "creative commons attribution noderivatives 4 0 international license"],
-    "CC-BY-NC-SA-4.0": ["cc by nc sa 4 0", "creative commons attribution noncommercial sharealike 4 0 international license"],
+    "MIT": ["mit license"],
+    "Apache-2.0": ["apache license version 2 0", "apache license v2 0", "apache license v 2 0", "apache license 2 0", "apache 2 0 license", "apache 2 0"],
+    "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license", "bsd 2 clause simplified license"],
+    "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license", "modified bsd license", "bsd 3 clause new or revised license"],
+    "GPL-2.0": _gnu("general public license", "gpl", 2),
+    "GPL-3.0": _gnu("general public license", "gpl", 3),
+    "LGPL-3.0": _gnu("lesser general public license", "lgpl", 3),
+    "AGPL-3.0": _gnu("affero general public license", "agpl", 3),
+    "MPL-2.0": [f"{name} {version}" for name in ("mozilla public license", "mpl") for version in ("version 2 0", "v2 0", "v 2 0", "2 0")],
+    "CC0-1.0": ["cc0 1 0", "cc0 1 0 universal", "cc0 1 0 universal license", "creative commons cc0 1 0 universal license", "creative commons zero v1 0 universal license"],
+    "CC-BY-4.0": _creative_commons("by", "attribution"),
+    "CC-BY-SA-4.0": _creative_commons("by sa", "attribution sharealike"),
+    "CC-BY-NC-4.0": _creative_commons("by nc", "attribution noncommercial"),
+    "CC-BY-ND-4.0": _creative_commons("by nd", "attribution noderivatives"),
+    "CC-BY-NC-SA-4.0": _creative_commons("by nc sa", "attribution noncommercial sharealike"),
+    "CC-BY-NC-ND-4.0": _creative_commons("by nc nd", "attribution noncommercial noderivatives"),
 }
-SUBJECTS = ["", "this work is ", "this software is ", "this project is ", "this text is ", "this document is ", "the code is "]
+SUBJECTS = ["this work is ", "this software is ", "this project is ", "this text is ", "this document is ", "the code is "]
 VERBS = ["licensed under ", "released under ", "distributed under ", "available under ", "published under "]
+# What statements of the same kind differ in, and what stands for it in known sentences.
+FORMS = [
+    (r"\blicence\b", "license"),
+    (rf"^(?:{'|'.join(SUBJECTS)})?(?:{'|'.join(VERBS)})(?:the terms of )?(?:the |an? )?", "under "),
+    (r"^(under .*?)(?: or (?:any )?later(?: version)?| only)?(?: see (?:the )?license.*)?$", "$1"),
+    (r"^this (?:program|library|software) is free software (?=you can redistribute it)", ""),
+    (r"^.* has waived all copyright and related or neighboring rights to .*$", "cc0 waiver"),
+]
 
-# Sentences of full licence texts, normalised.
+_GNU_GRANT = (
+    "you can redistribute it and or modify it under the terms of the gnu {} public license as published by the free software"
+    " foundation either version {} of the license or at your option any later version"
+)
+# Sentences of full licence texts and of official notices, normalised.
 SENTENCES = {
     "mit-grant": "permission is hereby granted free of charge to any person obtaining a copy of this software and associated documentation files the software to deal in the"
     " software without restriction including without limitation the rights to use copy modify merge publish distribute sublicense and or sell copies of the software and to"
@@ -49,10 +77,13 @@ SENTENCES = {
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific"
     " prior written permission",
     "apache-grant": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
-    "gpl-2-grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software"
-    " foundation either version 2 of the license or at your option any later version",
-    "gpl-3-grant": "this program is free software you can redistribute it and or modify it under the terms of the gnu general public license as published by the free software"
-    " foundation either version 3 of the license or at your option any later version",
+    "gpl-2-grant": _GNU_GRANT.format("general", 2),
+    "gpl-3-grant": _GNU_GRANT.format("general", 3),
+    "lgpl-3-grant": _GNU_GRANT.format("lesser general", 3),
+    "agpl-3-grant": _GNU_GRANT.format("affero general", 3),
+    "mpl-notice": "if a copy of the mpl was not distributed with this file you can obtain one at https mozilla org mpl 2 0",
+    "mpl-old-notice": "if a copy of the mpl was not distributed with this file you can obtain one at http mozilla org mpl 2 0",
+    "cc0-waiver": "cc0 waiver",
 }
 
 # Licence and the sentences that state it, in their order; earlier rules go first.
@@ -63,17 +94,26 @@ RULES = [
     ("Apache-2.0", ["apache-grant"]),
     ("GPL-2.0", ["gpl-2-grant"]),
     ("GPL-3.0", ["gpl-3-grant"]),
+    ("LGPL-3.0", ["lgpl-3-grant"]),
+    ("AGPL-3.0", ["agpl-3-grant"]),
+    ("MPL-2.0", ["mpl-notice"]),
+    ("MPL-2.0", ["mpl-old-notice"]),
+    ("CC0-1.0", ["cc0-waiver"]),
     *((name, [f"named-{name}"]) for name in NAMES),
 ]
 # Every known sentence holds one of these.
-_HINTS = "(?i)licen[cs]|permi|redistribut|released under|distributed under|available under|published under"
+_HINTS = "(?i)licen[cs]|permi|redistribut|released under|distributed under|available under|published under|copy of the mpl|waived all copyright"
 
 
 def _known_sentences() -> dict[str, str]:
     """Identifier of each known sentence, statements of a licence's name included."""
-    named = {f"{subject}{verb}{the}{name}": f"named-{licence}" for licence, names in NAMES.items() for name in names for subject in SUBJECTS for verb in VERBS for the in ("", "the ")}
-    tags = {f"spdx license identifier {licence.lower().replace('-', ' ').replace('.', ' ')}": f"named-{licence}" for licence in NAMES}
-    return named | tags | {text: name for name, text in SENTENCES.items()}
+    named = {f"under {name}": f"named-{licence}" for licence, names in NAMES.items() for name in names}
+    tags = {
+        f"spdx license identifier {licence.lower().replace('-', ' ').replace('.', ' ')}{end}": f"named-{licence}"
+        for licence in NAMES for end in (("", " only", " or later") if "GPL" in licence else ("",))
+    }
+    texts = {re.sub(*FORMS[1], text): name for name, text in SENTENCES.items()}
+    return named | tags | texts
 
 
 def _identifiers(sentences: Column) -> Column:
@@ -82,7 +122,8 @@ def _identifiers(sentences: Column) -> Column:
     texts, names = F.lit(list(known)), F.lit(list(known.values()))
     normal = F.transform(F.filter(sentences, lambda s: s.rlike(_HINTS)), lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
     # List marks such as "1." or "(a)" aren't part of a sentence.
-    places = F.transform(normal, lambda s: F.array_position(texts, F.regexp_replace(s, r"^(?:\d{1,2}|[a-z]) (?=redistributions|neither)", "")))
+    forms = [(r"^(?:\d{1,2}|[a-z]) (?=redistributions|neither)", ""), *FORMS]
+    places = F.transform(normal, lambda s: F.array_position(texts, reduce(lambda text, form: F.regexp_replace(text, *form), forms, s)))
     return F.concat(F.lit(","), F.array_join(F.transform(F.filter(places, lambda at: at > 0), lambda at: F.element_at(names, at.cast("int"))), ","), F.lit(","))
 
 
@@ -100,11 +141,11 @@ def add_licences(docs: DataFrame) -> DataFrame:
     """Add ``licences``, the sorted names of all licences that each whole text states.
 
     Sentences may run over several lines or have a line of their own, so the
-    text is read both ways.  Null texts and texts without a licence get an
+    text is read both ways; the stop in "v. 2.0" ends no sentence.  Null texts and texts without a licence get an
     empty list."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    running = F.split(text, r"(?<=[.!?:])[\"')\]]*\s+|\n\s*\n")
-    by_line = F.split(text, r"\n|(?<=[.!?])\s+")
+    running = F.split(text, r"(?<=[.!?:])(?<!\b[vV]\.)[\"')\]]*\s+|\n\s*\n")
+    by_line = F.split(text, r"\n|(?<=[.!?])(?<!\b[vV]\.)\s+")
     both = F.array_union(_licences(_identifiers(running)), _licences(_identifiers(by_line)))
     return docs.withColumn("licences", F.when(text.rlike(_HINTS), F.array_sort(both)).otherwise(F.array().cast("array<string>")))
 

@@ -44,3 +44,40 @@ def test_licences(spark):
     out = {r.doc_id: r.licences for r in licences.add_licences(docs).collect()}
     assert out == {i: c[1] for i, c in enumerate(cases)}
     assert licences.add_licences(docs.limit(0)).count() == 0
+
+
+GNU = """
+ * This program is free software{} you can redistribute it and/or modify
+ * it under the terms of the GNU {} Public License as published by
+ * the Free Software Foundation, either version {} of the License, or
+ * (at your option) any later version.
+ *
+ * This program is distributed in the hope that it will be useful."""
+MPL = """/* This Source Code Form is subject to the terms of the Mozilla Public
+ * License, v. 2.0. If a copy of the MPL was not distributed with this
+ * file, You can obtain one at https://mozilla.org/MPL/2.0/. */"""
+APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
+you may not use this file except in compliance with the License.
+You may obtain a copy of the License at"""
+
+
+def test_official_notices(spark):
+    cases = [
+        (GNU.format(";", "General", 2), "GPL-2.0"), (GNU.format(":", "General", 3), "GPL-3.0"), (GNU.format(":", "Lesser General", 3), "LGPL-3.0"),
+        (GNU.format(":", "Affero General", 3), "AGPL-3.0"), (MPL, "MPL-2.0"), (APACHE, "Apache-2.0"),
+        ("To the extent possible under law, A. Author has waived all copyright and related or neighboring rights to This Work.", "CC0-1.0"),
+        ("This project is licensed under the MIT License - see the [LICENSE.md](LICENSE.md) file for details.", "MIT"),
+        ("Released under the terms of the MIT licence.", "MIT"), ("Licensed under the BSD 2-Clause License.", "BSD-2-Clause"),
+        ('Licensed under a BSD 3-Clause "New" or "Revised" License.', "BSD-3-Clause"), ("Licensed under the Mozilla Public License, v. 2.0.", "MPL-2.0"),
+        ("Licensed under the GNU General Public License v3.0.", "GPL-3.0"), ("Licensed under the terms of the GNU General Public License v2.0.", "GPL-2.0"),
+        ("SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"), ("This software is licensed under the GPLv3 or later.", "GPL-3.0"), ("This work is licensed under CC BY-SA 4.0. To view a copy, ask.", "CC-BY-SA-4.0"),
+    ]
+    forms = {"": "BY", "-ShareAlike": "BY-SA", "-NonCommercial": "BY-NC", "-NoDerivatives": "BY-ND", "-NonCommercial-ShareAlike": "BY-NC-SA", "-NonCommercial-NoDerivatives": "BY-NC-ND"}
+    for article in ("a", "the"):
+        notice = "This work is licensed under {} Creative Commons Attribution{} 4.0 International License. To view a copy of this license, visit us."
+        cases += [(notice.format(article, form), f"CC-{name}-4.0") for form, name in forms.items()]
+    assert {name for _, name in cases} == set(licences.NAMES)
+    cases += [("This work is not licensed under the MIT License.", None), ("Licensed under a licence of our own.", None)]
+    docs = spark.createDataFrame([(i, text) for i, (text, _) in enumerate(cases)], "doc_id int, text string")
+    out = {r.doc_id: r.licences for r in licences.add_licences(docs).collect()}
+    assert out == {i: [name] if name else [] for i, (_, name) in enumerate(cases)}
