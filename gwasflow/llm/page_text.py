@@ -11,6 +11,11 @@ Elements that say what they are (``nav``, ``footer``, ``class="ad"``, scripts,
 forms, comments of readers) go in any case.  Where a page marks its article, the
 article is the main text, and nothing in it is dropped for being common: many
 pages of a site may rightly carry the same story.
+
+Classes and ids also describe what an element contains (``has-sidebar``,
+``content-with-menu``).  So they never make furniture of the whole page, nor of
+what holds its main part or its article.  Articles in comments or teasers are
+told from the page's own by being shorter than the text outside furniture.
 """
 
 from __future__ import annotations
@@ -37,6 +42,7 @@ _TOKEN = re.compile(
     re.S | re.I,
 )
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
+_CONTAINS = re.compile(r"(?<![A-Za-z])(?:has|no|with|without)[-_A-Z]\S*")  # rest of a name that tells what an element has or lacks
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -56,7 +62,7 @@ FURNITURE_NAMES = frozenset(
 class _Element:
     tag: str
     path: str
-    furniture: bool
+    marks: tuple[int, ...]  # furniture at or above it: 0 by tag, else a number for each element that is it by name only
     area: int  # 2 in an article, 1 in the main part, 0 elsewhere
     first_block: int
     children: list[str] = field(default_factory=list)
@@ -71,7 +77,11 @@ class Page:
     def __init__(self, source: str | None):
         self.blocks: list[tuple[str, str, int]] = []
         self.elements: dict[str, tuple[str, str]] = {}
-        self._open = [_Element("", "", False, 0, 0)]
+        self._found: list[tuple[str, str, int, tuple[int, ...]]] = []
+        self._parts: list[tuple[int, tuple[int, ...], int, int]] = []  # area, marks and block bounds of articles and main parts
+        self._closed: list[tuple[str, list[str], int, int]] = []
+        self._named = 0
+        self._open = [_Element("", "", (), 0, 0)]
         self._text: list[str] = []
         source, at = source or "", 0
         for token in _TOKEN.finditer(source):
@@ -87,6 +97,29 @@ class Page:
         while len(self._open) > 1:
             self._pop()
         self._flush()
+        lifted = self._lifted()
+        self.blocks = [(text, path, area if lifted.issuperset(marks) else -1) for text, path, area, marks in self._found]
+        for path, children, first, last in self._closed:
+            text = " ".join(b[0] for b in self.blocks[first:last] if b[2] < 2)
+            style, before = self.elements.get(path, ("", ""))
+            self.elements[path] = (f"{style} {' '.join(children)}", f"{before} {text}")
+
+    def _lifted(self) -> frozenset[int]:
+        """Marks by name that don't count, as they'd hide the page's main part or article."""
+        lifted: frozenset[int] = frozenset()
+        for area in (1, 2):
+            parts = [part for part in self._parts if part[0] == area and part[1] and 0 not in part[1]]
+            if not parts:
+                continue
+            shown = [(b[2], len(b[0])) for b in self._found if lifted.issuperset(b[3])]
+            best = max((a for a, _ in shown), default=0)
+            if best >= area:
+                continue
+            sizes = [(-len(set(marks) - lifted), sum(len(b[0]) for b in self._found[first:last] if b[3] == marks), marks) for _, marks, first, last in parts]
+            _, size, marks = max((s for s in sizes if s[1]), default=(0, 0, ()))
+            if size > sum(n for a, n in shown if a == best):
+                lifted |= set(marks)
+        return lifted
 
     def _start(self, tag: str, attributes: str) -> None:
         if tag not in INLINE:
@@ -99,16 +132,21 @@ class Page:
         parent.children.append(tag)
         if tag in VOID or tag in INLINE and "=" not in attributes:
             if tag not in VOID:
-                self._open.append(_Element(tag, parent.path, parent.furniture, parent.area, len(self.blocks)))
+                self._open.append(_Element(tag, parent.path, parent.marks, parent.area, len(self._found)))
             return
         names = [next(filter(None, found[1:]), "") for found in _NAMED.findall(attributes)]
-        words = {w.lower() for name in names for w in _NAME_PART.findall(name)}
+        words = {w.lower() for name in names for w in _NAME_PART.findall(_CONTAINS.sub("", name))}
         area = 2 if tag == "article" else max(parent.area, int(tag == "main" or "main" in names))
-        furniture = parent.furniture or tag in FURNITURE_TAGS or bool(words & FURNITURE_NAMES) or (area < 2 and (tag == "header" or "header" in words))
-        if furniture and not parent.furniture:
+        marks = parent.marks
+        if tag in FURNITURE_TAGS or tag == "header" and area < 2:
+            marks += (0,)
+        elif tag not in ("html", "body") and (words & FURNITURE_NAMES or area < 2 and "header" in words):
+            self._named += 1
+            marks += (self._named,)
+        if marks != parent.marks:
             self._flush()
         label = ".".join([tag, *sorted(w for name in names for w in name.split() if not re.search(r"\d", w))])
-        self._open.append(_Element(tag, f"{parent.path}/{label}", furniture, area, len(self.blocks)))
+        self._open.append(_Element(tag, f"{parent.path}/{label}", marks, area, len(self._found)))
 
     def _end(self, tag: str) -> None:
         if tag not in INLINE:
@@ -126,21 +164,21 @@ class Page:
                 return
 
     def _pop(self) -> None:
-        element = self._open[-1]
-        if element.furniture and not self._open[-2].furniture or element.tag not in INLINE:
+        element, parent = self._open[-1], self._open[-2]
+        if element.marks != parent.marks or element.tag not in INLINE:
             self._flush()
         self._open.pop()
+        if element.area > parent.area:
+            self._parts.append((element.area, element.marks, element.first_block, len(self._found)))
         if element.area < 2 and element.tag not in INLINE:
-            text = " ".join(b[0] for b in self.blocks[element.first_block :] if b[2] < 2)
-            style, before = self.elements.get(element.path, ("", ""))
-            self.elements[element.path] = (f"{style} {' '.join(element.children)}", f"{before} {text}")
+            self._closed.append((element.path, element.children, element.first_block, len(self._found)))
 
     def _flush(self) -> None:
         if self._text:
             element = self._open[-1]
             text = " ".join(html.unescape("".join(self._text)).split())
             if text:
-                self.blocks.append((text, element.path, -1 if element.furniture else element.area))
+                self._found.append((text, element.path, element.area, element.marks))
             self._text.clear()
 
     def main_text(self, unimportant: frozenset[str] = frozenset()) -> str:

@@ -40,3 +40,19 @@ def test_site_wide_branches_go(spark):
     assert all(out[i] == " ".join(s.replace("<p>", "").split("</p>")).strip() for i, s in enumerate(stories))
     assert out[100] == "Same on all pages" and out[200] == "" and out[201] == "one" and len(out[202]) == 999_999
     assert page_text.extract(pages.limit(0)).count() == 0
+
+
+STORY = "<article><h1>Title</h1><p>A story of some length.</p><div class='share'>Tweet</div></article>"
+MENU, COMMENTS = "<ul class='menu'><li>Home</ul>", "<section class='comments'><article>Nice!</article></section>"
+
+
+@pytest.mark.parametrize("source", [
+    f"<html class='no-banner'><body class='no-sidebar'>{MENU}{STORY}{COMMENTS}</body></html>",
+    f"<body class='has-sidebar single'>{MENU}{STORY}</body>", f"<body class='sidebar ads'><div class='hasMenu'>{MENU}{STORY}{COMMENTS}</div></body>",
+    f"<body><div class='content-with-menu'>{MENU}{STORY}{COMMENTS}</div><p>Imprint</p></body>", f"<main><h2>News</h2><div id='sidebar-right'>{STORY}{COMMENTS}</div></main>",
+    f"<div class='page-header-fixed'><main class='menu-open'>{MENU}{STORY}</main></div>", STORY.replace("<article", "<article class='post comments-open'"),
+    f"<div class='sidebar-left'>{MENU}<main><h1>Title</h1><p>A story of some length.</p>{COMMENTS}</main></div>",
+    f"<body class='no-sidebar'>{MENU}<h1>Title</h1><p>A story of some length.</p>{COMMENTS}</body>",
+])
+def test_names_that_describe_what_is_inside(source):
+    assert page_text.Page(source).main_text() == "Title A story of some length."
