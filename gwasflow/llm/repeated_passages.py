@@ -24,9 +24,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gwasflow.llm.wordhash import Words, range_hashes, text_chunks
-from gwasflow.sources.tables import load
+from gwasflow.sources.tables import load, store
 
 GROUP_WORDS = 8
+NO_ID = -(1 << 63)
 
 
 def _sliding(values: np.ndarray, width: int, pick: np.ufunc) -> np.ndarray:
@@ -140,9 +141,23 @@ def _stretches(docs: DataFrame, positions: DataFrame, min_words: int) -> DataFra
     return docs.join(per_text, "id").select("id", "text", "positions").mapInArrow(extend, "hash long, id long, start int")
 
 
-def _texts(docs: DataFrame) -> DataFrame:
-    """``id`` and ``text`` with null ids, which count as one document, made a number."""
-    return docs.select(F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))).alias("id"), F.col("text").cast("string"))
+def _numbers(docs: DataFrame) -> DataFrame | None:
+    """``_doc_id, _hash, _number`` of each distinct id and text, numbered in the order of ids.
+
+    None if no id (nor its absence) stands for several texts: then ids serve as numbers."""
+    rows = docs.select(F.col("doc_id").alias("_doc_id"), F.xxhash64("text").alias("_hash"))
+    if rows.groupBy("_doc_id").agg(F.min("_hash").alias("low"), F.max("_hash").alias("high")).where("low < high").isEmpty():
+        return None
+    in_order = rows.distinct().repartitionByRange("_doc_id", "_hash").sortWithinPartitions("_doc_id", "_hash")
+    return store(in_order.withColumn("_number", F.monotonically_increasing_id()), "document-numbers")
+
+
+def _numbered(docs: DataFrame, numbers: DataFrame | None) -> DataFrame:
+    """Add ``_number``, which tells documents apart; a null id comes before all others."""
+    if numbers is None:
+        return docs.withColumn("_number", F.coalesce(F.col("doc_id").cast("long"), F.lit(NO_ID)))
+    same = F.col("doc_id").eqNullSafe(F.col("_doc_id")) & (F.xxhash64("text") == F.col("_hash"))
+    return docs.join(numbers, same).drop("_doc_id", "_hash")
 
 
 def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -152,11 +167,24 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     ``n_words`` (words are counted from 0), ``other_doc_id``, a document with
     the same words, and ``first``, whether this document has the smallest
     ``doc_id`` of those that hold them.  Words compare byte by byte; the blanks
-    between them don't matter.  Repeats within one document don't count, and
-    rows with the same ``doc_id`` (or none) are one document.  Null, empty and
-    short texts have no passages.
+    between them don't matter.  Repeats within one document don't count.  Rows
+    with the same ``doc_id`` (or none) are one document only if their texts are
+    equal too.  Null, empty and short texts have no passages.
     """
-    texts = _texts(docs)
+    numbers = _numbers(docs)
+    found = _passages(_numbered(docs, numbers), min_words)
+    if numbers is None:
+        own, other = (F.when(F.col(c) != NO_ID, F.col(c)).cast(docs.schema["doc_id"].dataType) for c in ("id", "other_id"))
+    else:
+        found = found.join(numbers.select(F.col("_number").alias("id"), F.col("_doc_id").alias("_own")), "id")
+        found = found.join(numbers.select(F.col("_number").alias("other_id"), F.col("_doc_id").alias("_other")), "other_id")
+        own, other = F.col("_own"), F.col("_other")
+    return found.select(own.alias("doc_id"), "start_word", "n_words", other.alias("other_doc_id"), "first")
+
+
+def _passages(numbered: DataFrame, min_words: int) -> DataFrame:
+    """Repeated passages with numbers of documents as ``id`` and ``other_id``."""
+    texts = numbered.select(F.col("_number").alias("id"), F.col("text").cast("string"))
     positions = _with_equal_neighbour(_kept_suffixes(texts, min_words))
     stretches = _stretches(texts, positions, min_words)  # computed twice from one shuffle: cheaper than keeping them
     shared = stretches.groupBy("hash").agg(F.min("id").alias("first_id"), F.max("id").alias("last_id")).where("first_id < last_id")
@@ -171,11 +199,7 @@ def repeated_passages(docs: DataFrame, min_words: int = 50) -> DataFrame:
     passages = found.withColumn("passage", F.sum(F.coalesce(begins, F.lit(0))).over(in_order))
     return passages.groupBy("id", "first", "passage").agg(
         F.min("start").alias("start_word"), (F.max("start") - F.min("start") + min_words).alias("n_words"), F.min("other_id").alias("other_id")
-    ).select(_id("id", docs).alias("doc_id"), "start_word", "n_words", _id("other_id", docs).alias("other_doc_id"), "first")
-
-
-def _id(column: str, docs: DataFrame):
-    return F.when(F.col(column) != -(1 << 63), F.col(column)).cast(docs.schema["doc_id"].dataType)
+    )
 
 
 def cut_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
@@ -184,10 +208,9 @@ def cut_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Columns stay as they are, with ``n_chars`` (if there) set to the new
     length.  A document that consisted of repeated passages only is dropped;
     documents without repeats, empty ones included, stay untouched."""
-    cuts = repeated_passages(docs, min_words).where("not first").groupBy(F.coalesce("doc_id", F.lit(-(1 << 63))).alias("_id")).agg(
-        F.collect_list(F.struct("start_word", "n_words")).alias("_cuts")
-    )
-    joined = docs.join(cuts, F.coalesce(F.col("doc_id").cast("long"), F.lit(-(1 << 63))) == F.col("_id"), "left")
+    numbered = _numbered(docs, _numbers(docs))
+    cuts = _passages(numbered, min_words).where("not first").groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start_word", "n_words")).alias("_cuts"))
+    joined = numbered.join(cuts, F.col("_number") == F.col("_id"), "left")
 
     def cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
         return pd.Series([t if c is None or t is None else _without(t, c) for t, c in zip(texts, cuts)], dtype=object)

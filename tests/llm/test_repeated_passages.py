@@ -52,3 +52,16 @@ def test_odd_rows(spark):
     assert (1, "begin end") in out and len(out) == 4
     assert rp.cut_repeats(docs).columns == docs.columns
     assert rp.cut_repeats(docs.limit(0)).count() == 0
+
+
+def test_rows_that_share_an_id_or_have_none(spark):
+    one, two = (" ".join(f"{p}{i}" for i in range(60)) for p in "pq")
+    clean = " ".join(f"c{i}" for i in range(200))
+    rows = [(1, one), (5, "a b " + one + " c"), (5, clean), (5, "short"), (None, two), (None, "x " + two + " y"), (None, clean + " z"), (7, None), (7, "seven")]
+    docs = spark.createDataFrame(rows, "doc_id int, text string")
+    found = {(r.doc_id, r.start_word, r.n_words, r.other_doc_id, r.first) for r in rp.repeated_passages(docs).collect()}
+    assert {(1, 0, 60, 5, True), (5, 2, 60, 1, False), (None, 0, 200, 5, True), (5, 0, 200, None, False)} <= found
+    assert sum(r[0] is None and r[3] is None for r in found) == 2 and len(found) == 6
+    out = [(r.doc_id, r.text) for r in rp.cut_repeats(docs).collect()]
+    assert {(1, one), (5, "a b c"), (5, "short"), (None, clean + " z"), (7, None), (7, "seven")} <= set(out)
+    assert len({(None, two), (None, "x y"), (None, "x " + two + " y")} & set(out)) in (1, 2) and sum((t or "").count(two) for _, t in out) == 1
