@@ -222,6 +222,12 @@ def heritability(m: DataFrame, restricted: DataFrame) -> DataFrame:
     return joined.select("study_id", F.when(usable, F.col("_fit")).otherwise(DEFAULT_H2).alias("h2"), usable.alias("estimated"))
 
 
+def _with_estimated(scores: DataFrame, h2_table: DataFrame) -> DataFrame:
+    """Mark inf scores by whether their study's heritability was estimated."""
+    marked = scores.join(h2_table.select("study_id", "estimated"), "study_id", "left")
+    return marked.withColumn("estimated", F.when(F.col("model") == "inf", F.col("estimated")))
+
+
 def build_polygenic_score(spark: SparkSession, data_dir: str, h2: float | None = None) -> DataFrame:
     """The whole scoring stage for every cleaned study.
 
@@ -229,25 +235,29 @@ def build_polygenic_score(spark: SparkSession, data_dir: str, h2: float | None =
     from the LD-score regression (``h2`` overrides it, and studies without a
     usable estimate fall back to the default); infinitesimal and auto weights
     are computed and every sample is scored with both in one genotype pass.
-    Returns ``study_id, model, sample_id, score, variants_used``."""
+    Returns ``study_id, model, sample_id, score, variants_used, estimated``;
+    the last says whether an inf score rests on the study's own heritability
+    estimate, and is null for auto scores, which learn theirs."""
     m, restricted = _checked_inputs(spark, data_dir, matched_cleaned(spark, data_dir))
-    h2_table = heritability(m, restricted) if h2 is None else m.select("study_id").distinct().withColumn("h2", F.lit(float(h2)))
+    given = m.select("study_id").distinct().select("study_id", F.lit(h2).cast("double").alias("h2"), F.lit(False).alias("estimated"))
+    h2_table = cut_lineage(heritability(m, restricted) if h2 is None else given)
     inf = ld.weights_inf(m, restricted, h2_table).withColumn("model", F.lit("inf"))
     auto = models.auto_model(m, restricted).weights.withColumn("model", F.lit("auto"))
     weights = _per_allele(inf.unionByName(auto), m)
-    return scoring.weighted_scores(
-        weights, load(spark, data_dir, "genotype_dosages"), ("study_id", "model"), "weight"
-    ).select("study_id", "model", "sample_id", "score", "variants_used")
+    scores = scoring.weighted_scores(weights, load(spark, data_dir, "genotype_dosages"), ("study_id", "model"), "weight")
+    return _with_estimated(scores, h2_table).select("study_id", "model", "sample_id", "score", "variants_used", "estimated")
 
 
 def score_batch_from_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every score the current manifest asks for, with the model it names
     (``both`` gives an inf and an auto score), in one genotype pass.
+    ``estimated`` is as in ``build_polygenic_score``.
     Written per score_name (``model_scores`` below the shared folder)."""
     manifest = current_manifest(spark, data_dir).select("study_id", "score_name", F.col("model").alias("requested"))
     m = matched_cleaned(spark, data_dir).join(manifest.select("study_id"), "study_id", "left_semi")
     m, restricted = _checked_inputs(spark, data_dir, m)
-    weights = ld.weights_inf(m, restricted, heritability(m, restricted)).withColumn("model", F.lit("inf")).unionByName(
+    h2_table = cut_lineage(heritability(m, restricted))
+    weights = ld.weights_inf(m, restricted, h2_table).withColumn("model", F.lit("inf")).unionByName(
         models.auto_model(m, restricted).weights.withColumn("model", F.lit("auto"))
     )
     wanted = manifest.withColumn(
@@ -256,7 +266,7 @@ def score_batch_from_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     weights = _per_allele(weights, m).join(wanted, ["study_id", "model"])
     scores = scoring.weighted_scores(
         weights, load(spark, data_dir, "genotype_dosages"), ("score_name", "study_id", "model"), "weight"
-    ).select("score_name", "study_id", "model", "sample_id", "score", "variants_used")
-    scores = cut_lineage(scores)
+    )
+    scores = cut_lineage(_with_estimated(scores, h2_table).select("score_name", "study_id", "model", "sample_id", "score", "variants_used", "estimated"))
     write_partitioned(scores, output_dir(spark, "model_scores"), "score_name")
     return scores

@@ -4,12 +4,14 @@ from __future__ import annotations
 
 import math
 from datetime import datetime
+from types import SimpleNamespace
 
 import numpy as np
 from pyspark.sql import functions as F
 
 from builders import study_files
 from gwasflow.operators import ld, models, scoring
+from gwasflow.plans import scoring as plans
 from gwasflow.sources import sumstats as ss
 
 MATCH_COLS = "study_id long, SNP string, CHR string, A1 string, A2 string, BETA double, OR double, " \
@@ -175,3 +177,20 @@ def test_sd_check_flags(spark):
     )
     got = {r.SNP: r.bad for r in scoring.sd_check(rows, meta).collect()}
     assert got == {"ok": False, "low": True, "rare": True, "none": None}
+
+
+def test_scores_tell_whether_heritability_was_estimated(spark, data_root, monkeypatch):
+    """Both score jobs; the auto model is replaced by fixed weights, as only the marks matter here."""
+    def fixed(m, restricted):
+        return SimpleNamespace(weights=m.select("study_id", "SNP", F.lit(0.1).alias("weight")))
+
+    def half(m, restricted):
+        studies = m.select("study_id").distinct()
+        return studies.select("study_id", F.lit(0.1).alias("h2"), (F.col("study_id") % 2 == 0).alias("estimated"))
+
+    monkeypatch.setattr(plans.models, "auto_model", fixed)
+    monkeypatch.setattr(plans, "heritability", half)
+    for job in (plans.build_polygenic_score, plans.score_batch_from_manifest):
+        rows = job(spark, f"{data_root}/sf0.01").select("study_id", "model", "estimated").distinct().collect()
+        assert {r.model for r in rows} == {"inf", "auto"}
+        assert all(r.estimated == (None if r.model == "auto" else r.study_id % 2 == 0) for r in rows)
