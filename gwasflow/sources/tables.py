@@ -62,11 +62,13 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
-def store(df: DataFrame, name: str) -> DataFrame:
+def store(df: DataFrame, name: str, **options: str) -> DataFrame:
     """Write ``df`` to a new place in the shared folder and read it back.
 
+    ``options`` go to the Parquet writer.
+
     Spark then knows its true size, so it broadcasts the table in joins
     exactly if it is small enough."""
     path = new_output_dir(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.options(**options).parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
