@@ -113,8 +113,9 @@ def mix(docs: DataFrame) -> DataFrame:
     """The documents in training order, each as often as the mix takes it.
 
     Columns stay as they are; rows are range-sorted by training time."""
-    due = assign_times(docs).select(*docs.columns, F.explode("times").alias("_time"))
-    return due.repartitionByRange("_time", "doc_id").sortWithinPartitions("_time", "doc_id").select(*docs.columns)
+    rows = docs.select("doc_id", "text", "source", F.struct("*").alias("row"))  # so names of other columns can't clash
+    due = assign_times(rows).select("doc_id", "row", F.explode("times").alias("time"))
+    return due.repartitionByRange("time", "doc_id").sortWithinPartitions("time", "doc_id").select("row.*")
 
 
 def document_mix(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -18,9 +18,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from gwasflow.llm.wordhash import Words, range_hashes, text_chunks
@@ -208,30 +207,24 @@ def cut_repeats(docs: DataFrame, min_words: int = 50) -> DataFrame:
     Columns stay as they are, with ``n_chars`` (if there) set to the new
     length.  A document that consisted of repeated passages only is dropped;
     documents without repeats, empty ones included, stay untouched."""
-    numbered = _numbered(docs, _numbers(docs))
+    rows = docs.select("doc_id", "text", F.struct("*").alias("row"))  # so names of other columns can't clash
+    numbered = _numbered(rows, _numbers(rows))
     cuts = _passages(numbered, min_words).where("not first").groupBy(F.col("id").alias("_id")).agg(F.collect_list(F.struct("start_word", "n_words")).alias("_cuts"))
     joined = numbered.join(cuts, F.col("_number") == F.col("_id"), "left")
-
-    def cut(texts: pd.Series, cuts: pd.Series) -> pd.Series:
-        return pd.Series([t if c is None or t is None else _without(t, c) for t, c in zip(texts, cuts)], dtype=object)
-
     changed = F.col("_cuts").isNotNull() & F.col("text").isNotNull()
-    shorter = joined.withColumn("_text", F.when(changed, F.pandas_udf(cut, "string")("text", "_cuts")).otherwise(F.col("text")))
-    kept = shorter.where(~changed | F.col("_text").rlike(r"[^\x20\x09-\x0D]")).withColumn("text", F.col("_text"))
+    shorter = joined.withColumn("_text", F.when(changed, _without(F.col("text"), F.col("_cuts"))))
+    kept = shorter.where(~changed | F.col("_text").rlike(r"[^\x20\x09-\x0D]"))
+    row = F.col("row").withField("text", F.col("_text"))
     if "n_chars" in docs.columns:
-        kept = kept.withColumn("n_chars", F.when(changed, F.length("_text")).otherwise(F.col("n_chars")).cast(docs.schema["n_chars"].dataType))
-    return kept.select(*docs.columns)
+        row = row.withField("n_chars", F.length("_text").cast(docs.schema["n_chars"].dataType))
+    return kept.select(F.when(changed, row).otherwise(F.col("row")).alias("row")).select("row.*")
 
 
-def _without(text: str, spans) -> str:
+def _without(text: Column, spans: Column) -> Column:
     """The text without the given runs of words and the blanks after them."""
-    data = np.frombuffer(text.encode(), dtype=np.uint8)
-    words = Words(data, np.array([0, len(data)]))
-    begins = np.append(words.starts, len(data))
-    keep = np.ones(len(data), dtype=bool)
-    for span in spans:
-        keep[begins[span["start_word"]] : begins[span["start_word"] + span["n_words"]]] = False
-    return data[keep].tobytes().decode()
+    words = F.regexp_extract_all(text, F.lit(r"[^\x20\x09-\x0D]+[\x20\x09-\x0D]*"), F.lit(0))
+    left = F.filter(words, lambda _, i: ~F.exists(spans, lambda span: (i >= span["start_word"]) & (i < span["start_word"] + span["n_words"])))
+    return F.concat(F.regexp_extract(text, r"\A[\x20\x09-\x0D]*", 0), F.array_join(left, ""))
 
 
 def document_repeats(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -125,8 +125,8 @@ def drop_near_duplicates(docs: DataFrame, shingle_words: int = 3) -> DataFrame:
     Rows that share a ``doc_id`` are one document and stay or go together.
     Rows without one stay only in groups where no row has one."""
     groups = near_duplicate_groups(docs, shingle_words)
-    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    kept = groups.where(F.col("doc_id").eqNullSafe(F.col("component_id"))).select("doc_id").distinct()
+    return docs.alias("all").join(kept.alias("kept"), F.col("all.doc_id").eqNullSafe(F.col("kept.doc_id")), "left_semi")
 
 
 def document_groups(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -144,8 +144,8 @@ def add_scores(docs: DataFrame, model: Model, column: str = "score") -> DataFram
 
 def drop_toxic(docs: DataFrame, labels: DataFrame) -> DataFrame:
     """Documents that score below ``REJECTED_FROM``, by a model fitted on the labels."""
-    scored = add_scores(docs, fit(labelled_sample(docs, labels)), "_score")
-    return scored.where(F.col("_score") < REJECTED_FROM).select(*docs.columns)
+    rows = docs.select("text", F.struct("*").alias("row"))  # so names of other columns can't clash
+    return add_scores(rows, fit(labelled_sample(docs, labels))).where(F.col("score") < REJECTED_FROM).select("row.*")
 
 
 def document_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
