@@ -14,6 +14,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from gwasflow.operators import qc
 from gwasflow.operators.harmonise import HARMONISED_COLUMNS
@@ -34,6 +35,10 @@ STEPS = (
     ("standard_error", None),
 )
 
+# Layout of cleaned rows.
+_TYPES = {"study_id": T.LongType(), "BP": T.LongType()} | dict.fromkeys(("SNP", "CHR", "A1", "A2"), T.StringType())
+CLEANED = T.StructType([T.StructField(c, _TYPES.get(c, T.DoubleType())) for c in HARMONISED_COLUMNS])
+
 _FLAGS = ("has_INFO", "has_FREQ", "has_N", "has_SE", "has_BETA", "has_OR")
 
 

@@ -3,6 +3,8 @@ and the parsing of uploaded results files."""
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,9 +12,10 @@ from gwasflow.functions.names import NUMERIC_COLUMNS, standard_name
 from gwasflow.operators import cleaner, harmonise as hz
 from gwasflow.plans.cleaning import panel, study_meta, typed_stats
 from gwasflow.sources import sumstats as ss
-from gwasflow.sources.tables import cut_lineage, load, output_dir
+from gwasflow.sources.catalogue import write_studies
+from gwasflow.sources.tables import cut_lineage, load, output_dir, source_dir
 from gwasflow.sources.uploads import parse_uploads
-from gwasflow.sources.writers import write_partitioned, write_sumstats
+from gwasflow.sources.writers import tab_separated, write_partitioned
 
 
 def standardise_columns(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -116,5 +119,6 @@ def clean_upload_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     result = hz.harmonise(stats, meta, panel(spark, data_dir))
     audited = cut_lineage(cleaner.audit_rows(result.rows, meta))
     cleaned = cleaner.cleaned_rows(audited)
-    write_sumstats(cleaned, output_dir(spark, "cleaned_uploads"))
+    root = source_dir(spark, "cleaned_uploads", os.path.join(data_dir, "upload_lines.parquet"))
+    write_studies(cleaned, meta, root, "csv", **tab_separated())
     return cleaned

@@ -8,13 +8,17 @@ per-study tables joined back to the rows, never Python loops over studies.
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from gwasflow.functions.alleles import complement_base, iupac_code, upper_allele
 from gwasflow.operators import cleaner, harmonise as hz, qc, statistics as st
 from gwasflow.sources import sumstats as ss
-from gwasflow.sources.tables import cut_lineage, load, output_dir
+from gwasflow.sources.catalogue import study_outputs, write_studies
+from gwasflow.sources.tables import cut_lineage, load, output_dir, source_dir
+from gwasflow.sources.writers import tab_separated
 
 
 # --- inputs ---------------------------------------------------------------
@@ -303,30 +307,35 @@ def approx_distinct_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return stats.groupBy("study_id").agg(F.approx_count_distinct("SNP", 0.01).alias("approx_snps"))
 
 
+def _stats_path(data_dir: str) -> str:
+    return os.path.join(data_dir, "assoc_stats.parquet")
+
+
+def cleaned_root(spark: SparkSession, data_dir: str) -> str:
+    """Where the catalogue of cleaned studies lies, one for each statistics table."""
+    return source_dir(spark, "cleaned_studies", _stats_path(data_dir))
+
+
 def clean_sumstats(spark: SparkSession, data_dir: str, study_ids: list[int] | None = None) -> DataFrame:
     """The whole cleaner for each catalog study (or only ``study_ids``):
     type, code alleles, harmonise by position or rsID, run the ordered QC
     steps, recompute P and SE, and write each study's cleaned rows as
     gzip-compressed tab-separated text (``cleaned`` below the shared folder),
     replacing only those studies' earlier output.  Returns the cleaned rows."""
-    tagged, _, _ = audited(spark, data_dir, study_ids)
+    tagged, _, meta = audited(spark, data_dir, study_ids)
     rows = cleaner.cleaned_rows(tagged)
-    from gwasflow.sources.writers import write_sumstats
-
-    write_sumstats(rows, output_dir(spark, "cleaned"))
+    write_studies(rows, meta, source_dir(spark, "cleaned", _stats_path(data_dir)), "csv", **tab_separated())
     return rows
 
 
 def clean_all_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Clean every catalog study in one job and write its rows as Parquet,
-    one partition per study, replacing that study's earlier output.
+    replacing that study's earlier output (see ``cleaned_root``).
 
     Returns one row per study: route, build, harmonised and cleaned row
     counts, and the failure reason of studies with nothing matched."""
-    from gwasflow.sources.writers import write_partitioned
-
-    tagged, report, _ = audited(spark, data_dir)
-    write_partitioned(cleaner.cleaned_rows(tagged), output_dir(spark, "cleaned_studies"), "study_id")
+    tagged, report, meta = audited(spark, data_dir)
+    write_studies(cleaner.cleaned_rows(tagged), meta, cleaned_root(spark, data_dir))
     counts = tagged.groupBy("study_id").agg(
         F.count(F.lit(1)).alias("harmonised_rows"),
         F.count_if(F.col("dropped_at").isNull()).alias("cleaned_rows"),
@@ -337,3 +346,23 @@ def clean_all_studies(spark: SparkSession, data_dir: str) -> DataFrame:
         F.coalesce("cleaned_rows", F.lit(0)).alias("cleaned_rows"),
         "failure",
     )
+
+
+def clean_study_outputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Clean all catalog studies, then one of them again, and list what is there.
+
+    Returns the rows written per study and the folders that hold them.  The
+    second run replaces only its own study's output: the folders of all others
+    stay as they were."""
+    clean_all_studies(spark, data_dir)
+    root = cleaned_root(spark, data_dir)
+    again = study_outputs(spark, root).agg(F.min("study_id")).first()[0]
+    if again is not None:
+        tagged, _, meta = audited(spark, data_dir, [again])
+        write_studies(cleaner.cleaned_rows(tagged), meta, root)
+    return study_outputs(spark, root)
+
+
+def cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows that the whole cleaner keeps, of every catalog study."""
+    return cleaner.cleaned_rows(audited(spark, data_dir)[0])

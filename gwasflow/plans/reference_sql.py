@@ -400,7 +400,7 @@ FROM c LEFT JOIN mm USING (study_id)
 SCORE_RAW_EFFECTS = _HARMONISE + _MATCHED_CTE + """
 SELECT m.study_id, g.sample_id, sum(g.dosage * m.effect) AS score, count(*) AS variants_used
 FROM matched m JOIN genotype_dosages g ON g.SNP = m.SNP
-WHERE g.dosage IS NOT NULL AND m.effect IS NOT NULL
+WHERE g.dosage IS NOT NULL
 GROUP BY m.study_id, g.sample_id
 """
 
@@ -420,7 +420,7 @@ SCORE_BATCH = _HARMONISE + _MATCHED_CTE + "," + _MANIFEST_CTE + """
 SELECT x.score_name, m.study_id, x.model, g.sample_id, sum(g.dosage * m.effect) AS score,
   count(*) AS variants_used
 FROM matched m JOIN manifest x USING (study_id) JOIN genotype_dosages g ON g.SNP = m.SNP
-WHERE g.dosage IS NOT NULL AND m.effect IS NOT NULL
+WHERE g.dosage IS NOT NULL
 GROUP BY x.score_name, m.study_id, x.model, g.sample_id
 """
 

@@ -62,7 +62,7 @@ def match_log(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def score_raw_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study and sample: sum of dosage times the aligned raw effect."""
-    effects = matched(spark, data_dir).select("study_id", "SNP", "effect").where(F.col("effect").isNotNull())
+    effects = matched(spark, data_dir).select("study_id", "SNP", "effect")
     return scoring.weighted_scores(effects, load(spark, data_dir, "genotype_dosages"), ("study_id",), "effect")
 
 
@@ -92,7 +92,7 @@ def score_batch(spark: SparkSession, data_dir: str) -> DataFrame:
     written per score_name (``scores`` below the shared folder)."""
     manifest = current_manifest(spark, data_dir).select("study_id", "score_name", "model")
     effects = (
-        matched(spark, data_dir).select("study_id", "SNP", "effect").where(F.col("effect").isNotNull())
+        matched(spark, data_dir).select("study_id", "SNP", "effect")
         .join(manifest, "study_id")
     )
     scores = scoring.weighted_scores(

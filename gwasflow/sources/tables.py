@@ -51,7 +51,8 @@ def source_dir(spark: SparkSession, job: str, source: str) -> str:
     """Stable folder of ``job`` for one input source (a table path), so that
     state kept between runs -- stream checkpoints, manifest versions -- is
     never shared between different inputs."""
-    tag = hashlib.sha1(os.path.abspath(source).encode()).hexdigest()[:12]
+    place = source if "://" in source else os.path.abspath(source)
+    tag = hashlib.sha1(place.encode()).hexdigest()[:12]
     return os.path.join(output_dir(spark, job), tag)
 
 

@@ -2,8 +2,8 @@
 
 Each micro-batch appends its raw rows to a store partitioned by study and
 batch, then re-runs the whole cleaner for just the studies the batch touched,
-over all of their stored rows, and replaces those studies' cleaned output
-(dynamic partition overwrite).  A late row therefore re-cleans its study,
+over all of their stored rows, and replaces those studies' cleaned output,
+even if nothing is left of it.  A late row therefore re-cleans its study,
 and the cleaned table always equals a batch clean of every row seen so far.
 A batch replayed after a failure overwrites its own raw partition and the
 same studies' output, so restarts neither lose nor double rows.
@@ -18,8 +18,8 @@ from pyspark.sql import functions as F
 
 from gwasflow.operators import cleaner, harmonise as hz
 from gwasflow.sources import sumstats as ss
+from gwasflow.sources.catalogue import read_studies, write_studies
 from gwasflow.sources.tables import cut_lineage, load
-from gwasflow.sources.writers import write_partitioned
 from gwasflow.streaming.stats_ingest import FILES_PER_BATCH, state_dir, stream_source
 
 
@@ -40,7 +40,7 @@ def clean_touched(stats_store: str, cleaned_path: str, meta: DataFrame, panel: D
         studies = meta.join(touched, "study_id", "left_semi")
         result = hz.harmonise(ss.read_sumstats(stored), studies, panel)
         tagged = cut_lineage(cleaner.audit_rows(result.rows, studies))
-        write_partitioned(cleaner.cleaned_rows(tagged), cleaned_path, "study_id")
+        write_studies(cleaner.cleaned_rows(tagged), touched, cleaned_path)
 
     return process
 
@@ -58,7 +58,7 @@ def run_clean_studies(
         .start()
     )
     q.awaitTermination()
-    return spark.read.parquet(f"{base}/cleaned")
+    return read_studies(spark, f"{base}/cleaned", cleaner.CLEANED)
 
 
 def stream_clean_studies(spark: SparkSession, data_dir: str) -> DataFrame:
