@@ -158,28 +158,32 @@ def correlate(pairs: DataFrame, keys: tuple[str, ...], x: str, y: str, min_pairs
     return sums.select(*keys, "pairs", corr.alias("corr"))
 
 
-def sd_check(rows: DataFrame, meta: DataFrame) -> DataFrame:
-    """SD implied by the statistics against the SD from panel frequency.
+def with_sds(rows: DataFrame, meta: DataFrame) -> DataFrame:
+    """Add ``sd_ss``, the SD that the statistics imply, ``sd_ref``, that from
+    panel frequency, and ``bad``.
 
-    ``rows``: deduplicated harmonised rows; only binary-trait studies with SE
-    are checked.  sd_ss = 2 / (SE * sqrt(NEFF)), sd_ref =
+    For rows of case-control studies: sd_ss = 2 / (SE * sqrt(NEFF)), sd_ref =
     sqrt(2 f (1 - f)); ``bad`` flags unreliable variants and is null where
     either SD is unknown."""
-    flags = meta.where(F.col("binary_trait") & F.col("has_SE")).select(
-        "study_id", "has_NCAS", "has_NCON", "n_cases", "n_controls"
-    )
-    j = rows.join(flags, "study_id")
+    counts = ("has_NCAS", "has_NCON", "n_cases", "n_controls")
+    j = rows.join(meta.select("study_id", *counts), "study_id")
     ncas, ncon = case_control_counts()
     neff = effective_n(ncas, ncon)
     sd_ss = try_ratio(F.lit(2.0), F.col("SE") * F.sqrt(neff))
     f = F.col("REF_FREQ")
     sd_ref = F.sqrt(F.lit(2.0) * f * (F.lit(1.0) - f))
-    out = j.select("study_id", "SNP", sd_ss.alias("sd_ss"), sd_ref.alias("sd_ref"))
+    out = j.withColumns({"sd_ss": sd_ss, "sd_ref": sd_ref}).drop(*counts)
     ss, ref = F.col("sd_ss"), F.col("sd_ref")
     bad = (ss < SD_LOW_FACTOR * ref) | (ss > ref + SD_HIGH_MARGIN) | (ss < SD_SS_MIN) | (ref < SD_REF_MIN)
     return out.withColumn("bad", F.when(ss.isNotNull() & ref.isNotNull(), bad))
 
 
+def sd_check(rows: DataFrame, meta: DataFrame) -> DataFrame:
+    """The SD check (see ``with_sds``) of deduplicated harmonised rows; only
+    binary-trait studies with SE are checked."""
+    return with_sds(rows, meta.where(F.col("binary_trait") & F.col("has_SE"))).select("study_id", "SNP", "sd_ss", "sd_ref", "bad")
+
+
 def sd_check_summary(checked: DataFrame) -> DataFrame:
     """Per study: variants checked, failing, their share, and the flag."""
     c = checked.where(F.col("bad").isNotNull())
