@@ -8,17 +8,22 @@ sweeps at the current (p, h2) of its study and chain, in a ``mapInPandas``
 task per batch of blocks; the new effects and per-block sufficient
 statistics are checkpointed, and a small per-(study, chain) aggregate then
 draws the next p and h2.  Chains start at causal shares a factor of ten apart,
-so that the trace shows whether they have come together.  The number of rounds is fixed, so the driver loop
-schedules jobs only and never touches the data.
+so that the trace shows whether they have come together.
+
+Every few rounds each study's chains are compared: where they vary no more from
+each other than each does by itself, the study is done and leaves the loop.  The
+others go on up to a limit of rounds.  The driver loop schedules jobs only and
+never touches the data.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -29,7 +34,9 @@ from gwasflow.sources.tables import cut_lineage
 
 CHAINS = 3
 BURN_IN = 5
-ITERATIONS = 15
+ITERATIONS = 40
+COMPARED_EVERY = 10
+MOST_RHAT = 1.1
 SWEEPS = 10
 P_INIT = 0.3
 H2_INIT = 0.1
@@ -38,10 +45,11 @@ H2_BOUNDS = (1e-4, 1.0)
 
 
 class AutoResult(NamedTuple):
-    """Posterior mean weights and the per-iteration chain trace."""
+    """Posterior mean weights, the per-iteration chain trace, and whether each study's chains agree."""
 
     weights: DataFrame
     trace: DataFrame
+    convergence: DataFrame
 
 
 def _rng(*keys: int) -> np.random.Generator:
@@ -62,8 +70,8 @@ _STATE_SCHEMA = T.StructType([
 def _block_matrix(k: int, pa, pb, pr) -> np.ndarray:
     r = np.eye(k)
     if pa is not None:
-        for a, b, v in zip(pa, pb, pr):
-            r[a, b] = r[b, a] = v
+        a, b = np.asarray(pa), np.asarray(pb)
+        r[a, b] = r[b, a] = pr
     return r
 
 
@@ -122,6 +130,26 @@ _PARAM_SCHEMA = T.StructType([
 ])
 
 
+def convergence(trace: DataFrame) -> DataFrame:
+    """Per study: ``chains``, ``iterations`` of each, ``rhat_h2``, ``rhat_p`` and ``converged``.
+
+    The first half of each chain, rounded up, is left out.  With the mean
+    variance within chains W, that between their means V and n iterations left,
+    rhat is sqrt(((n - 1)/n * W + V) / W): 1 if all chains tell the same, null if
+    they don't move.  A study has converged if both are at most 1.1."""
+    length = F.max("iteration").over(Window.partitionBy("study_id", "chain"))
+    late = trace.withColumn("length", length).where(F.col("iteration") > F.ceil(F.col("length") / 2))
+    chains = late.groupBy("study_id", "chain").agg(
+        F.max("length").alias("length"), F.count("*").alias("n"), *(f(c).alias(f"{c}_{name}") for c in ("h2", "p") for name, f in (("var", F.var_samp), ("mean", F.avg)))
+    )
+    rhat = {}
+    for c in ("h2", "p"):
+        within, between, n = F.avg(f"{c}_var"), F.var_samp(f"{c}_mean"), F.max("n")
+        rhat[f"rhat_{c}"] = F.when(within > 0, F.sqrt(((n - 1) / n * within + between) / F.when(within > 0, within)))
+    studies = chains.groupBy("study_id").agg(F.count("*").alias("chains"), F.max("length").cast("long").alias("iterations"), *(v.alias(c) for c, v in rhat.items()))
+    return studies.withColumn("converged", F.coalesce((F.col("rhat_h2") <= MOST_RHAT) & (F.col("rhat_p") <= MOST_RHAT), F.lit(False)))
+
+
 def auto_model(
     matched: DataFrame,
     restricted: DataFrame,
@@ -134,9 +162,10 @@ def auto_model(
     """Run the auto model for every study of ``matched`` over its LD blocks.
 
     Variants without LD entries are blocks of their own.  Returns posterior
-    mean effects (averaged over chains and the iterations after burn-in) and
-    the (study, chain, iteration, h2, p) trace.  Each iteration makes ``sweeps``
-    Gibbs sweeps before it draws h2 and p."""
+    mean effects (averaged over chains and the iterations after burn-in), the
+    (study, chain, iteration, h2, p) trace and the result of ``convergence``.
+    Each iteration makes ``sweeps`` Gibbs sweeps before it draws h2 and p.  A
+    study runs until its chains agree, ``iterations`` at most."""
     eff = standardised_effects(matched)
     entries = entries_within(restricted, eff)
     blocks = variant_blocks(entries)
@@ -166,7 +195,7 @@ def auto_model(
     params = cut_lineage(studies.select(
         "study_id", chain_ids, F.lit(0).alias("iteration"), F.lit(H2_INIT).alias("h2")
     ).withColumn("p", F.greatest(P_INIT / F.pow(F.lit(10.0), F.col("chain") - 1), F.lit(P_BOUNDS[0]))))
-    traces = []
+    trace, finished, outcomes = None, [], []
     for it in range(1, iterations + 1):
         joined = block_table.join(state, ["study_id", "unit"]).join(
             params.select("study_id", "chain", "p", "h2"), ["study_id", "chain"]
@@ -176,19 +205,28 @@ def auto_model(
             F.sum("n_causal").alias("n_causal"), F.sum("h2_part").alias("h2_sum")
         ).join(studies, "study_id")
         params = cut_lineage(stats.mapInPandas(_draw_params(it, seed), _PARAM_SCHEMA))
-        traces.append(params)
+        trace = params if trace is None else trace.unionByName(params)
         state = state.select("study_id", "unit", "chain", "beta", "beta_sum")
-    kept = max(1, iterations - burn_in + 1) * sweeps
+        if it < iterations and (it % COMPARED_EVERY or it <= burn_in):
+            continue
+        running = trace.join(params.select("study_id").distinct(), "study_id", "left_semi")
+        compared = cut_lineage(convergence(running))
+        done = compared if it == iterations else compared.where("converged")
+        outcomes.append(done)
+        kept = F.lit(float(max(1, it - burn_in + 1) * sweeps))
+        finished.append(state.join(done.select("study_id"), "study_id", "left_semi").withColumn("kept", kept))
+        params = cut_lineage(params.join(done, "study_id", "left_anti"))
+        if params.isEmpty():
+            break
+        trace = cut_lineage(trace)
+    state, outcome = reduce(DataFrame.unionByName, finished), reduce(DataFrame.unionByName, outcomes)
     weights = (
         state.join(block_table.select("study_id", "unit", "snps"), ["study_id", "unit"])
-        .select("study_id", "chain", F.explode(F.arrays_zip("snps", "beta_sum")).alias("e"))
+        .select("study_id", "kept", F.explode(F.arrays_zip("snps", "beta_sum")).alias("e"))
         .groupBy("study_id", F.col("e.snps").alias("SNP"))
-        .agg((F.avg("e.beta_sum") / F.lit(float(kept))).alias("weight"))
+        .agg(F.avg(F.col("e.beta_sum") / F.col("kept")).alias("weight"))
     )
-    trace = traces[0]
-    for t in traces[1:]:
-        trace = trace.unionByName(t)
-    return AutoResult(weights, trace.select("study_id", "chain", "iteration", "h2", "p"))
+    return AutoResult(weights, trace.select("study_id", "chain", "iteration", "h2", "p"), outcome)
 
 
 ship_by_value(__name__)

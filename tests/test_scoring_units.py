@@ -145,6 +145,31 @@ def test_auto_model_runs_and_traces_every_iteration(spark):
     assert all(0 < r.p <= 1 and 0 < r.h2 <= 1 for r in trace)
 
 
+def test_convergence_of_chains(spark):
+    rng = np.random.default_rng(2)
+    chains = {(1, c): rng.normal(0.5, 0.1, (7, 2)) for c in (1, 2, 3)} | {(2, c): rng.normal(c, 0.1, (7, 2)) for c in (1, 2)} | {(3, c): np.full((7, 2), 0.5) for c in (1, 2)}
+    rows = [(s, c, i + 1, float(h2), float(p)) for (s, c), values in chains.items() for i, (h2, p) in enumerate(values)]
+    out = {r.study_id: r for r in models.convergence(spark.createDataFrame(rows, "study_id long, chain int, iteration int, h2 double, p double")).collect()}
+    for study in (1, 2):
+        late = np.array([values[4:] for (s, _), values in chains.items() if s == study])
+        within, between = late.var(1, ddof=1).mean(0), late.mean(1).var(0, ddof=1)
+        assert np.allclose([out[study].rhat_h2, out[study].rhat_p], np.sqrt((2 / 3 * within + between) / within))
+        assert out[study].iterations == 7 and out[study].chains == len(late)
+    assert not out[2].converged and tuple(out[3])[1:] == (2, 7, None, None, False)
+
+
+def test_studies_leave_the_auto_model_when_they_converge(spark, monkeypatch):
+    entries, matched = _ld_fixture(spark)
+    both = matched.unionByName(matched.withColumn("study_id", F.lit(2).cast("long")))
+    judge = models.convergence
+    monkeypatch.setattr(models, "COMPARED_EVERY", 2)
+    monkeypatch.setattr(models, "convergence", lambda trace: judge(trace).withColumn("converged", F.col("study_id") == 2))
+    result = models.auto_model(both, ld.ld_restrict(entries, both), chains=2, burn_in=1, iterations=5, sweeps=2)
+    assert {r.study_id: r.n for r in result.trace.groupBy("study_id").agg(F.max("iteration").alias("n")).collect()} == {1: 5, 2: 2}
+    assert {r.study_id: (r.iterations, r.converged) for r in result.convergence.collect()} == {1: (5, False), 2: (2, True)}
+    assert result.weights.groupBy("study_id").count().where("count = 5").count() == 2
+
+
 def test_auto_model_finds_the_simulated_parameters(spark):
     size, causal, n = 400, 20, 50_000.0
     rng = np.random.default_rng(3)
