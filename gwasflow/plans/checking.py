@@ -4,6 +4,7 @@ and the parsing of uploaded results files."""
 from __future__ import annotations
 
 import os
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -13,6 +14,7 @@ from gwasflow.operators import cleaner, harmonise as hz
 from gwasflow.plans.cleaning import panel, study_meta, typed_stats
 from gwasflow.sources import sumstats as ss
 from gwasflow.sources.catalogue import write_studies
+from gwasflow.sources.results_files import read_results_files as parse_results_files
 from gwasflow.sources.tables import cut_lineage, load, output_dir, source_dir
 from gwasflow.sources.uploads import parse_uploads
 from gwasflow.sources.writers import tab_separated, write_partitioned
@@ -110,6 +112,16 @@ def ingest_uploads(spark: SparkSession, data_dir: str) -> DataFrame:
     return parsed.rows
 
 
+def read_results_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """Parse results files by path (see ``sources.results_files``).
+
+    Lines that don't fit their file's header are written to
+    ``results_files_quarantine`` below the shared folder, replacing earlier ones."""
+    parsed = parse_results_files(spark, paths)
+    parsed.quarantine.write.mode("overwrite").parquet(output_dir(spark, "results_files_quarantine"))
+    return parsed.rows
+
+
 def clean_upload_studies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whole cleaner over parsed uploads: parse, type, harmonise, filter and
     write each study's cleaned rows as gzip-compressed tab-separated text."""

@@ -13,9 +13,9 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from gwasflow.operators import cleaner, ld, models, qc, scoring
-from gwasflow.operators.statistics import effective_n
-from gwasflow.plans.cleaning import audited, harmonised, study_meta
+from gwasflow.operators import ld, models, qc, score_checks, scoring
+from gwasflow.plans.cleaning import harmonised, study_meta
+from gwasflow.plans.studies import model_variants
 from gwasflow.sources.tables import cut_lineage, load, output_dir, source_dir
 from gwasflow.sources.writers import read_latest_version, write_partitioned, write_version
 
@@ -42,22 +42,23 @@ def matched(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def matched_cleaned(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rows that passed the whole cleaner, matched to the target map."""
-    tagged, _, _ = audited(spark, data_dir)
-    return scoring.match_alleles(cleaner.cleaned_rows(tagged), prepare_variant_map(spark, data_dir), study_meta(spark, data_dir))
+def match_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study and SNP: target alleles, aligned effect, flipped, reversed.
 
+    The counts of ``match_log`` are written to ``match_log`` below the shared folder."""
+    candidates, m = _matches(spark, data_dir)
+    scoring.match_log(candidates, m).write.mode("overwrite").parquet(output_dir(spark, "match_log"))
+    return m.select("study_id", "SNP", "A1", "A2", "effect", "flipped", "reversed")
 
-def match_alleles(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per study and SNP: target alleles, aligned effect, flipped, reversed."""
-    return matched(spark, data_dir).select("study_id", "SNP", "A1", "A2", "effect", "flipped", "reversed")
+
+def _matches(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:
+    candidates = cut_lineage(deduplicated(spark, data_dir).select("study_id", "SNP", "CHR", "A1", "A2", "BETA", "OR", "SE", "N", "NCAS", "NCON", "REF_FREQ"))
+    return candidates, scoring.match_alleles(candidates, prepare_variant_map(spark, data_dir), study_meta(spark, data_dir))
 
 
 def match_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study: candidates, matched, flipped, reversed and unmatched."""
-    candidates = cut_lineage(deduplicated(spark, data_dir).select("study_id", "SNP", "CHR", "A1", "A2", "BETA", "OR", "SE", "N", "NCAS", "NCON", "REF_FREQ"))
-    m = scoring.match_alleles(candidates, prepare_variant_map(spark, data_dir), study_meta(spark, data_dir))
-    return scoring.match_log(candidates, m)
+    return scoring.match_log(*_matches(spark, data_dir))
 
 
 def score_raw_effects(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -141,12 +142,12 @@ def sd_check_bins(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def ld_restrict(spark: SparkSession, data_dir: str) -> DataFrame:
     """LD entries whose two variants the study matched to the target map."""
-    return ld.ld_restrict(load(spark, data_dir, "ld_entries"), match_alleles(spark, data_dir))
+    return ld.ld_restrict(load(spark, data_dir, "ld_entries"), matched(spark, data_dir))
 
 
 def ld_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study and matched SNP: LD score within the matched variants."""
-    m = cut_lineage(match_alleles(spark, data_dir))
+    m = cut_lineage(matched(spark, data_dir).select("study_id", "SNP"))
     return ld.ld_scores(ld.ld_restrict(load(spark, data_dir, "ld_entries"), m), m)
 
 
@@ -191,18 +192,13 @@ def auto_chain_trace(spark: SparkSession, data_dir: str) -> DataFrame:
     return models.auto_model(m, restricted).trace
 
 
-def _checked_inputs(spark: SparkSession, data_dir: str, m: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Matched variants for the score models, and their LD entries.
+def auto_model_convergence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per study, whether the chains of the auto model agree.
 
-    Variants of checked studies stay only if the SD check found them good.
-    Those without a sample size get the study's stated one, so every study
-    with effects and standard errors can be scored."""
-    bad = sd_check(spark, data_dir).where(F.coalesce("bad", F.lit(True))).select("study_id", "SNP")
-    files = load(spark, data_dir, "study_files")
-    stated = files.select("study_id", F.coalesce(effective_n(F.col("n_cases"), F.col("n_controls")), F.col("sample_n").cast("double")).alias("_stated"))
-    sized = m.join(bad, ["study_id", "SNP"], "left_anti").join(stated, "study_id", "left")
-    m = cut_lineage(sized.withColumn("N", F.coalesce("N", effective_n(F.col("NCAS"), F.col("NCON")), "_stated")).drop("_stated"))
-    return m, cut_lineage(ld.ld_restrict(load(spark, data_dir, "ld_entries"), m))
+    The chains are written to ``auto_model_trace`` below the shared folder."""
+    result = models.auto_model(*_model_inputs(spark, data_dir))
+    result.trace.write.mode("overwrite").parquet(output_dir(spark, "auto_model_trace"))
+    return result.convergence
 
 
 def _per_allele(weights: DataFrame, m: DataFrame) -> DataFrame:
@@ -222,8 +218,29 @@ def heritability(m: DataFrame, restricted: DataFrame) -> DataFrame:
     return joined.select("study_id", F.when(usable, F.col("_fit")).otherwise(DEFAULT_H2).alias("h2"), usable.alias("estimated"))
 
 
-def _with_estimated(scores: DataFrame, h2_table: DataFrame) -> DataFrame:
-    """Mark inf scores by whether their study's heritability was estimated."""
+def _model_scores(spark: SparkSession, data_dir: str, wanted: DataFrame | None = None, h2: float | None = None) -> DataFrame:
+    """Scores of every sample under the models in ``wanted`` (``study_id, model``), or both for all studies.
+
+    Only the models that are asked for are run.  ``estimated`` says whether an
+    inf score rests on its study's own heritability estimate; it is null for
+    auto scores, whose model learns its own."""
+    variants = model_variants(spark, data_dir).withColumnRenamed("n_eff", "N")
+    if wanted is None:
+        wanted = variants.select("study_id").distinct().withColumn("model", F.explode(F.array(F.lit("inf"), F.lit("auto"))))
+    wanted = cut_lineage(wanted)
+    m = cut_lineage(variants.join(wanted, "study_id", "left_semi"))
+    restricted = cut_lineage(ld.ld_restrict(load(spark, data_dir, "ld_entries"), m))
+    given = m.select("study_id").distinct().select("study_id", F.lit(h2).cast("double").alias("h2"), F.lit(False).alias("estimated"))
+    h2_table = cut_lineage(heritability(m, restricted) if h2 is None else given)
+
+    def asked(rows: DataFrame, model: str) -> DataFrame:
+        return rows.join(wanted.where(F.col("model") == model), "study_id", "left_semi")
+
+    weights = ld.weights_inf(asked(m, "inf"), asked(restricted, "inf"), h2_table).withColumn("model", F.lit("inf"))
+    if not wanted.where("model = 'auto'").isEmpty():
+        auto = models.auto_model(asked(m, "auto"), asked(restricted, "auto")).weights
+        weights = weights.unionByName(auto.withColumn("model", F.lit("auto")))
+    scores = scoring.weighted_scores(_per_allele(weights, m), load(spark, data_dir, "genotype_dosages"), ("study_id", "model"), "weight")
     marked = scores.join(h2_table.select("study_id", "estimated"), "study_id", "left")
     return marked.withColumn("estimated", F.when(F.col("model") == "inf", F.col("estimated")))
 
@@ -231,21 +248,19 @@ def _with_estimated(scores: DataFrame, h2_table: DataFrame) -> DataFrame:
 def build_polygenic_score(spark: SparkSession, data_dir: str, h2: float | None = None) -> DataFrame:
     """The whole scoring stage for every cleaned study.
 
-    Matched variants failing the SD check are removed; heritability comes
-    from the LD-score regression (``h2`` overrides it, and studies without a
-    usable estimate fall back to the default); infinitesimal and auto weights
-    are computed and every sample is scored with both in one genotype pass.
-    Returns ``study_id, model, sample_id, score, variants_used, estimated``;
-    the last says whether an inf score rests on the study's own heritability
-    estimate, and is null for auto scores, which learn theirs."""
-    m, restricted = _checked_inputs(spark, data_dir, matched_cleaned(spark, data_dir))
-    given = m.select("study_id").distinct().select("study_id", F.lit(h2).cast("double").alias("h2"), F.lit(False).alias("estimated"))
-    h2_table = cut_lineage(heritability(m, restricted) if h2 is None else given)
-    inf = ld.weights_inf(m, restricted, h2_table).withColumn("model", F.lit("inf"))
-    auto = models.auto_model(m, restricted).weights.withColumn("model", F.lit("auto"))
-    weights = _per_allele(inf.unionByName(auto), m)
-    scores = scoring.weighted_scores(weights, load(spark, data_dir, "genotype_dosages"), ("study_id", "model"), "weight")
-    return _with_estimated(scores, h2_table).select("study_id", "model", "sample_id", "score", "variants_used", "estimated")
+    The studies' model input (see ``plans.studies``) gets infinitesimal and auto
+    weights, and every sample is scored with both in one genotype pass.
+    Heritability comes from the LD-score regression; ``h2`` overrides it, and
+    studies without a usable estimate fall back to the default.  Returns
+    ``study_id, model, sample_id, score, variants_used, estimated``."""
+    return _model_scores(spark, data_dir, h2=h2).select("study_id", "model", "sample_id", "score", "variants_used", "estimated")
+
+
+def _requested_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """``study_id, score_name, requested, model``: a row per score that the manifest asks for."""
+    manifest = current_manifest(spark, data_dir).select("study_id", "score_name", F.col("model").alias("requested"))
+    both = F.array(F.lit("inf"), F.lit("auto"))
+    return manifest.withColumn("model", F.explode(F.when(F.col("requested") == "both", both).otherwise(F.array("requested"))))
 
 
 def score_batch_from_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -253,20 +268,42 @@ def score_batch_from_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     (``both`` gives an inf and an auto score), in one genotype pass.
     ``estimated`` is as in ``build_polygenic_score``.
     Written per score_name (``model_scores`` below the shared folder)."""
-    manifest = current_manifest(spark, data_dir).select("study_id", "score_name", F.col("model").alias("requested"))
-    m = matched_cleaned(spark, data_dir).join(manifest.select("study_id"), "study_id", "left_semi")
-    m, restricted = _checked_inputs(spark, data_dir, m)
-    h2_table = cut_lineage(heritability(m, restricted))
-    weights = ld.weights_inf(m, restricted, h2_table).withColumn("model", F.lit("inf")).unionByName(
-        models.auto_model(m, restricted).weights.withColumn("model", F.lit("auto"))
-    )
-    wanted = manifest.withColumn(
-        "model", F.explode(F.when(F.col("requested") == "both", F.array(F.lit("inf"), F.lit("auto"))).otherwise(F.array("requested")))
-    )
-    weights = _per_allele(weights, m).join(wanted, ["study_id", "model"])
-    scores = scoring.weighted_scores(
-        weights, load(spark, data_dir, "genotype_dosages"), ("score_name", "study_id", "model"), "weight"
-    )
-    scores = cut_lineage(_with_estimated(scores, h2_table).select("score_name", "study_id", "model", "sample_id", "score", "variants_used", "estimated"))
+    requested = _requested_models(spark, data_dir)
+    scores = _model_scores(spark, data_dir, requested.select("study_id", "model")).join(requested, ["study_id", "model"])
+    scores = cut_lineage(scores.select("score_name", "study_id", "model", "sample_id", "score", "variants_used", "estimated"))
     write_partitioned(scores, output_dir(spark, "model_scores"), "score_name")
     return scores
+
+
+def score_model_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For scores made with both models, how well the two agree over samples.
+
+    Both are written to ``compared_scores`` below the shared folder."""
+    requested = _requested_models(spark, data_dir).where("requested = 'both'")
+    scores = _model_scores(spark, data_dir, requested.select("study_id", "model"))
+    wide = scores.groupBy("study_id", "sample_id").agg(*(F.max(F.when(F.col("model") == m, F.col("score"))).alias(m) for m in ("inf", "auto")))
+    wide = cut_lineage(wide)
+    wide.write.mode("overwrite").parquet(output_dir(spark, "compared_scores"))
+    names = requested.select("study_id", "score_name").distinct()
+    return scoring.correlate(wide, ("study_id",), "inf", "auto").join(names, "study_id").select("study_id", "score_name", F.col("pairs").alias("samples"), "corr")
+
+
+# --- checks of created scores ---------------------------------------------------
+
+def score_correlations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every created score against every other, over the samples that both have."""
+    scores = score_batch(spark, data_dir)
+    pairs = score_checks.score_correlations(scores)
+    files = load(spark, data_dir, "study_files").select("study_id", "trait")
+    names = current_manifest(spark, data_dir).select("study_id", "score_name").join(files, "study_id", "left")
+    for side in "ab":
+        pairs = pairs.join(names.toDF(f"study_{side}", f"score_{side}", f"trait_{side}"), f"study_{side}")
+    same = F.coalesce(F.col("trait_a") == F.col("trait_b"), F.lit(False))
+    return pairs.select("study_a", "study_b", "score_a", "score_b", same.alias("same_trait"), "samples", "corr")
+
+
+def twin_score_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Correlation of each created score within identical and fraternal twins."""
+    names = current_manifest(spark, data_dir).select("study_id", "score_name")
+    checked = score_checks.twin_check(score_batch(spark, data_dir), load(spark, data_dir, "cohort_samples"))
+    return checked.join(names, "study_id").select("study_id", "score_name", "mz_pairs", "dz_pairs", "mz_corr", "dz_corr", "heritability")

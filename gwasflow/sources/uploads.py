@@ -85,16 +85,16 @@ def _typed(name: str, dtype: T.DataType) -> Column:
     return parse_decimal(raw).alias(name)
 
 
-def parse_lines(lines: DataFrame, headers: DataFrame) -> ParsedUploads:
+def parse_lines(lines: DataFrame, headers: DataFrame, key: str = "study_id") -> ParsedUploads:
     """Parse data lines of studies whose header is known.
 
     ``lines`` holds ``study_id, line_no, line``; ``headers`` comes from
-    ``upload_headers``.  Blank lines and ``#`` comments are skipped; lines
+    ``upload_headers``, with ``key`` saying which lines a header is for.  Blank lines and ``#`` comments are skipped; lines
     whose field count differs from the header's are quarantined; data lines
     of a study without a header row go to quarantine as ``no header``."""
     data = lines.where(F.col("line_no") != 1).withColumn("text", trimmed_line())
     data = data.where((F.col("text") != "") & ~F.col("text").startswith("#"))
-    joined = data.join(headers, "study_id", "left").withColumn(
+    joined = data.join(headers, key, "left").withColumn(
         "fields", split_fields(F.col("text"), F.col("delimiter"))
     )
     fits = F.size("fields") == F.size("std_header")
