@@ -30,11 +30,11 @@ from pyspark.sql import types as T
 from gwasflow.functions import ship_by_value
 
 from gwasflow.operators.ld import entries_within, pair_entries, standardised_effects, variant_blocks
-from gwasflow.sources.tables import cut_lineage
+from gwasflow.sources.tables import store
 
 CHAINS = 3
 BURN_IN = 5
-ITERATIONS = 40
+ITERATIONS = 20
 COMPARED_EVERY = 10
 MOST_RHAT = 1.1
 SWEEPS = 10
@@ -56,6 +56,14 @@ def _rng(*keys: int) -> np.random.Generator:
     return np.random.default_rng([int(k) & 0xFFFFFFFF for k in keys])
 
 
+def _keep(df: DataFrame) -> DataFrame:
+    """Store a step's result.
+
+    Spark then knows its true size.  Checkpoints keep an estimate, the product of
+    all joined tables, whose number of digits doubles with each round."""
+    return store(df, "auto-model")
+
+
 _STATE_SCHEMA = T.StructType([
     T.StructField("study_id", T.LongType()),
     T.StructField("unit", T.LongType()),
@@ -184,15 +192,15 @@ def auto_model(
         .agg(F.collect_list(F.struct("ia", "ib", "r")).alias("pl"))
         .select("study_id", "unit", F.col("pl.ia").alias("pair_a"), F.col("pl.ib").alias("pair_b"), F.col("pl.r").alias("pair_r"))
     )
-    block_table = cut_lineage(members.join(pairs, ["study_id", "unit"], "left"))
+    block_table = _keep(members.join(pairs, ["study_id", "unit"], "left"))
 
     chain_ids = F.explode(F.sequence(F.lit(1), F.lit(chains))).alias("chain")
     zeros = F.transform("b", lambda x: F.lit(0.0))
-    state = cut_lineage(block_table.select(
+    state = _keep(block_table.select(
         "study_id", "unit", chain_ids, zeros.alias("beta"), zeros.alias("beta_sum"),
     ))
     studies = block_table.select("study_id", "M").distinct()
-    params = cut_lineage(studies.select(
+    params = _keep(studies.select(
         "study_id", chain_ids, F.lit(0).alias("iteration"), F.lit(H2_INIT).alias("h2")
     ).withColumn("p", F.greatest(P_INIT / F.pow(F.lit(10.0), F.col("chain") - 1), F.lit(P_BOUNDS[0]))))
     trace, finished, outcomes = None, [], []
@@ -200,25 +208,25 @@ def auto_model(
         joined = block_table.join(state, ["study_id", "unit"]).join(
             params.select("study_id", "chain", "p", "h2"), ["study_id", "chain"]
         )
-        state = cut_lineage(joined.mapInPandas(_sweep_batches(it, burn_in, sweeps, seed), _STATE_SCHEMA))
+        state = _keep(joined.mapInPandas(_sweep_batches(it, burn_in, sweeps, seed), _STATE_SCHEMA))
         stats = state.groupBy("study_id", "chain").agg(
             F.sum("n_causal").alias("n_causal"), F.sum("h2_part").alias("h2_sum")
         ).join(studies, "study_id")
-        params = cut_lineage(stats.mapInPandas(_draw_params(it, seed), _PARAM_SCHEMA))
+        params = _keep(stats.mapInPandas(_draw_params(it, seed), _PARAM_SCHEMA))
         trace = params if trace is None else trace.unionByName(params)
         state = state.select("study_id", "unit", "chain", "beta", "beta_sum")
         if it < iterations and (it % COMPARED_EVERY or it <= burn_in):
             continue
         running = trace.join(params.select("study_id").distinct(), "study_id", "left_semi")
-        compared = cut_lineage(convergence(running))
+        compared = _keep(convergence(running))
         done = compared if it == iterations else compared.where("converged")
         outcomes.append(done)
         kept = F.lit(float(max(1, it - burn_in + 1) * sweeps))
         finished.append(state.join(done.select("study_id"), "study_id", "left_semi").withColumn("kept", kept))
-        params = cut_lineage(params.join(done, "study_id", "left_anti"))
+        params = _keep(params.join(done, "study_id", "left_anti"))
         if params.isEmpty():
             break
-        trace = cut_lineage(trace)
+        trace = _keep(trace)
     state, outcome = reduce(DataFrame.unionByName, finished), reduce(DataFrame.unionByName, outcomes)
     weights = (
         state.join(block_table.select("study_id", "unit", "snps"), ["study_id", "unit"])
