@@ -9,8 +9,13 @@ have a low importance and are removed from each page.
 
 Elements that say what they are (``nav``, ``footer``, ``class="ad"``, scripts,
 forms, comments of readers) go in any case.  Where a page marks its article, the
-article is the main text, and nothing in it is dropped for being common: many
-pages of a site may rightly carry the same story.
+article is the main text, less the branches that read the same in article after
+article.  Many pages of a site may rightly carry the same story, so articles with
+the same longest block count as one here, and headings always stay.
+
+Names inside an article or main part often speak of its subject (``share-prices``,
+``ad-free``).  There an element is furniture only if its whole name says so, and
+ids of headings and sections, which are mostly targets of links, don't count.
 
 Classes and ids also describe what an element contains (``has-sidebar``,
 ``content-with-menu``).  So they never make furniture of the whole page, nor of
@@ -43,6 +48,7 @@ _TOKEN = re.compile(
 )
 _NAMED = re.compile(r"""\b(class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s"'>]+))""", re.I)
 _CONTAINS = re.compile(r"(?<![A-Za-z])(?:has|no|with|without)[-_A-Z]\S*")  # rest of a name that tells what an element has or lacks
+_HEADING = re.compile(r"h[1-6]")
 _NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
 INLINE = frozenset(
     "a abbr b bdi bdo big cite code data del dfn em font i img ins kbd label mark nobr q s samp small span strike strong sub sup time tt u var wbr".split()
@@ -56,6 +62,12 @@ FURNITURE_NAMES = frozenset(
     "ad ads advert adverts advertisement sponsor sponsored promo banner cookie cookies consent notice popup modal newsletter subscribe sidebar menu nav"
     " navbar navigation breadcrumb breadcrumbs footer comment comments disqus replies related share sharing social masthead pagination contentinfo complementary".split()
 )
+COMMENT_NAMES = frozenset("comment comments disqus replies".split())
+# Parts of names that tell the form of an element, not its subject.
+FORM_NAMES = frozenset(
+    "area articles bar block bottom box button buttons container content form group icons inner item items left links list middle outer panel posts right section slot"
+    " stories thread top unit widget wrap wrapper".split()
+)
 
 
 @dataclass
@@ -71,15 +83,16 @@ class _Element:
 class Page:
     """Text blocks of one page, each with its path and area, and its elements.
 
-    The area of furniture is -1.  ``elements`` maps each path outside articles to
-    its child tags and text."""
+    The area of furniture is -1.  ``elements`` maps each path to its child tags
+    and text, and ``article_paths`` holds those inside articles."""
 
     def __init__(self, source: str | None):
         self.blocks: list[tuple[str, str, int]] = []
         self.elements: dict[str, tuple[str, str]] = {}
+        self.article_paths: set[str] = set()
         self._found: list[tuple[str, str, int, tuple[int, ...]]] = []
         self._parts: list[tuple[int, tuple[int, ...], int, int]] = []  # area, marks and block bounds of articles and main parts
-        self._closed: list[tuple[str, list[str], int, int]] = []
+        self._closed: list[tuple[_Element, int]] = []  # elements of the tree and the ends of their blocks
         self._named = 0
         self._open = [_Element("", "", (), 0, 0)]
         self._text: list[str] = []
@@ -99,10 +112,19 @@ class Page:
         self._flush()
         lifted = self._lifted()
         self.blocks = [(text, path, area if lifted.issuperset(marks) else -1) for text, path, area, marks in self._found]
-        for path, children, first, last in self._closed:
-            text = " ".join(b[0] for b in self.blocks[first:last] if b[2] < 2)
-            style, before = self.elements.get(path, ("", ""))
-            self.elements[path] = (f"{style} {' '.join(children)}", f"{before} {text}")
+        for element, last in self._closed:
+            inside = element.area == 2
+            text = " ".join(b[0] for b in self.blocks[element.first_block : last] if (b[2] == 2) == inside)
+            if inside and text:
+                self.article_paths.add(element.path)
+            elif inside:
+                continue
+            style, before = self.elements.get(element.path, ("", ""))
+            self.elements[element.path] = (f"{style} {' '.join(element.children)}", f"{before} {text}")
+
+    def story(self) -> str:
+        """The longest block in an article, by which copies of a story are told."""
+        return max((b[0] for b in self.blocks if b[2] == 2), key=len, default="")
 
     def _lifted(self) -> frozenset[int]:
         """Marks by name that don't count, as they'd hide the page's main part or article."""
@@ -134,13 +156,13 @@ class Page:
             if tag not in VOID:
                 self._open.append(_Element(tag, parent.path, parent.marks, parent.area, len(self._found)))
             return
-        names = [next(filter(None, found[1:]), "") for found in _NAMED.findall(attributes)]
-        words = {w.lower() for name in names for w in _NAME_PART.findall(_CONTAINS.sub("", name))}
+        named = [(found[0].lower(), next(filter(None, found[1:]), "")) for found in _NAMED.findall(attributes)]
+        names = [name for _, name in named]
         area = 2 if tag == "article" else max(parent.area, int(tag == "main" or "main" in names))
         marks = parent.marks
         if tag in FURNITURE_TAGS or tag == "header" and area < 2:
             marks += (0,)
-        elif tag not in ("html", "body") and (words & FURNITURE_NAMES or area < 2 and "header" in words):
+        elif tag not in ("html", "body") and _names_furniture(tag, named, parent.area, area):
             self._named += 1
             marks += (self._named,)
         if marks != parent.marks:
@@ -170,8 +192,8 @@ class Page:
         self._open.pop()
         if element.area > parent.area:
             self._parts.append((element.area, element.marks, element.first_block, len(self._found)))
-        if element.area < 2 and element.tag not in INLINE:
-            self._closed.append((element.path, element.children, element.first_block, len(self._found)))
+        if element.tag not in INLINE and not (element.area == 2 and (element.tag == "article" or _HEADING.fullmatch(element.tag))):
+            self._closed.append((element, len(self._found)))
 
     def _flush(self) -> None:
         if self._text:
@@ -182,16 +204,33 @@ class Page:
             self._text.clear()
 
     def main_text(self, unimportant: frozenset[str] = frozenset()) -> str:
-        """Blocks of the article; without one, of the main part or else the page, less unimportant branches.
+        """Blocks of the article, or else of the main part or the page, less unimportant branches.
 
         A page that consists of unimportant branches only (all pages of the site
         are alike) keeps its text."""
         area = max(0, max((b[2] for b in self.blocks), default=0))
         blocks = [b for b in self.blocks if b[2] == area]
-        important = [b for b in blocks if area == 2 or not _below(b[1], unimportant)]
+        important = [b for b in blocks if not _below(b[1], unimportant)]
         return " ".join(b[0] for b in important or blocks)
 
 
+def _names_furniture(tag: str, named: list[tuple[str, str]], outer_area: int, area: int) -> bool:
+    """Whether class, id or role (pairs of attribute and value) call an element furniture."""
+    for attribute, value in named:
+        anchor = attribute == "id" and (_HEADING.fullmatch(tag) or tag == "section")
+        if not outer_area and not anchor:
+            words = {w.lower() for w in _NAME_PART.findall(_CONTAINS.sub("", value))}
+            if words & FURNITURE_NAMES or area < 2 and "header" in words:
+                return True
+            continue
+        known = COMMENT_NAMES if anchor else FURNITURE_NAMES
+        for name in value.split():
+            words = {w.lower() for w in _NAME_PART.findall(name)}
+            if words & known and words <= known | FORM_NAMES and not (anchor and tag != "section"):
+                return True
+    return False
+
+
 def _below(path: str, branches: frozenset[str]) -> bool:
     while path:
         if path in branches:
@@ -208,17 +247,24 @@ def node_importance(pages: DataFrame) -> DataFrame:
     """``host, path, pages, importance`` (0 to 1) of the nodes of each host's tree.
 
     ``pages`` has ``host`` and ``html``.  Counts are summed per style and per
-    text first, so a host with very many pages is no single task's work."""
+    text first, so a host with very many pages is no single task's work.  Nodes
+    inside articles count once for each story, however many pages carry it."""
 
     def nodes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            rows = [
-                (host, path, kind, _digest(value)) for host, source in zip(batch["host"], batch["html"])
-                for path, values in Page(source).elements.items() for kind, value in enumerate(values)
-            ]
-            yield pd.DataFrame(rows, columns=["host", "path", "kind", "value"])
-
-    counts = pages.select("host", "html").mapInPandas(nodes, "host string, path string, kind int, value long").groupBy("host", "path", "kind", "value").count()
+            rows = []
+            for host, source in zip(batch["host"], batch["html"]):
+                page = Page(source)
+                story = _digest(page.story())
+                rows += [
+                    (host, path, kind, _digest(value), path in page.article_paths, story if path in page.article_paths else 0)
+                    for path, values in page.elements.items() for kind, value in enumerate(values)
+                ]
+            yield pd.DataFrame(rows, columns=["host", "path", "kind", "value", "inside", "story"])
+
+    found = pages.select("host", "html").mapInPandas(nodes, "host string, path string, kind int, value long, inside boolean, story long")
+    by_story = found.groupBy("host", "path", "kind", "value", "inside", "story").count()
+    counts = by_story.groupBy("host", "path", "kind", "value").agg(F.sum(F.when(F.col("inside"), 1).otherwise(F.col("count"))).alias("count"))
     spread = F.sum(F.col("count") * F.log("count"))
     kinds = counts.groupBy("host", "path", "kind").agg(F.sum("count").alias("pages"), F.count("*").alias("values"), spread.alias("spread"))
     entropy = F.when(F.col("pages") > 1, 1 - F.col("spread") / (F.col("pages") * F.log("pages"))).otherwise(1.0)

@@ -56,3 +56,23 @@ MENU, COMMENTS = "<ul class='menu'><li>Home</ul>", "<section class='comments'><a
 ])
 def test_names_that_describe_what_is_inside(source):
     assert page_text.Page(source).main_text() == "Title A story of some length."
+
+
+@pytest.mark.parametrize("part", [
+    "<h2 id='share-prices'>Kept</h2>", "<section id='related-work'><p>Kept</p></section>", "<p class='ad-free'>Kept</p>", "<h3 id='comments'>Kept</h3>",
+    "<section id='menu'>Kept</section>", "<div class='cookie-recipes'>Kept</div>",
+])
+@pytest.mark.parametrize("whole", ["article", "main"])
+def test_names_that_tell_the_subject(part, whole):
+    furniture = "<div class='share-buttons'>Tweet</div><div class='ad'>Buy</div><section id='comments'><p>Nice!</p></section><div class='related-posts'>More</div>"
+    assert page_text.Page(f"<body><{whole}><p>Text.</p>{part}{furniture}</{whole}></body>").main_text() == "Text. Kept"
+
+
+def test_branches_common_to_articles_go_but_shared_stories_stay(spark):
+    """Made-up sites: one with a repeated box in different articles, one whose pages all carry the same story."""
+    page = "<article><h1>Daily news</h1><p>{}</p><div class='box'><p>Read us on paper</p></div></article><p>{}</p>"
+    rows = [(i, f"http://a.example.org/{i}", page.format(f"Story number {i} of the day", i)) for i in range(20)]
+    rows += [(100 + i, f"http://b.example.org/{i}", page.format("The same long story everywhere", i)) for i in range(20)]
+    out = {r.page_id: r.text for r in page_text.extract(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()}
+    assert all(out[i] == f"Daily news Story number {i} of the day" for i in range(20))
+    assert all(out[100 + i] == "Daily news The same long story everywhere Read us on paper" for i in range(20))
