@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from gwasflow.sources.tables import load
 
 
-def _gnu(name: str, short: str, version: int) -> list[str]:
-    versions = [f"{v}{end}" for v in (f"version {version}", f"v{version}", f"v {version}", f"{version}") for end in ("", " 0")]
+def _gnu(name: str, short: str, version: str) -> list[str]:
+    versions = [f"{v}{end}" for v in (f"version {version}", f"v{version}", f"v {version}", version) for end in (("",) if " " in version else ("", " 0"))]
     full = [f"{gnu}{name} {v}" for gnu in ("gnu ", "") for v in versions]
     return full + [f"{gnu}{short}{gap}{v}" for gnu in ("gnu ", "") for gap in (" ", "") for v in versions]
 
@@ -32,14 +32,20 @@ def _creative_commons(short: str, name: str) -> list[str]:
 
 # Ways to name a licence after "licensed under" and the like.
 NAMES = {
-    "MIT": ["mit license"],
-    "Apache-2.0": ["apache license version 2 0", "apache license v2 0", "apache license v 2 0", "apache license 2 0", "apache 2 0 license", "apache 2 0"],
+    "MIT": ["mit license", "mit", "expat license"],
+    "Apache-2.0": ["apache license version 2 0", "apache license v2 0", "apache license v 2 0", "apache license 2 0", "apache 2 0 license", "apache 2 0", "apache license"],
+    "ISC": ["isc license", "isc"],
     "BSD-2-Clause": ["bsd 2 clause license", "2 clause bsd license", "simplified bsd license", "bsd 2 clause simplified license"],
     "BSD-3-Clause": ["bsd 3 clause license", "3 clause bsd license", "new bsd license", "modified bsd license", "bsd 3 clause new or revised license"],
-    "GPL-2.0": _gnu("general public license", "gpl", 2),
-    "GPL-3.0": _gnu("general public license", "gpl", 3),
-    "LGPL-3.0": _gnu("lesser general public license", "lgpl", 3),
-    "AGPL-3.0": _gnu("affero general public license", "agpl", 3),
+    "GPL-2.0": _gnu("general public license", "gpl", "2"),
+    "GPL-3.0": _gnu("general public license", "gpl", "3"),
+    "LGPL-2.1": _gnu("lesser general public license", "lgpl", "2 1"),
+    "LGPL-3.0": _gnu("lesser general public license", "lgpl", "3"),
+    "AGPL-3.0": _gnu("affero general public license", "agpl", "3"),
+    "EPL-2.0": [f"{name} {version}" for name in ("eclipse public license", "epl") for version in ("version 2 0", "v2 0", "v 2 0", "2 0")],
+    "BSL-1.0": [f"boost software license {version}" for version in ("version 1 0", "v1 0", "1 0")],
+    "Zlib": ["zlib license"],
+    "Unlicense": ["unlicense"],
     "MPL-2.0": [f"{name} {version}" for name in ("mozilla public license", "mpl") for version in ("version 2 0", "v2 0", "v 2 0", "2 0")],
     "CC0-1.0": ["cc0 1 0", "cc0 1 0 universal", "cc0 1 0 universal license", "creative commons cc0 1 0 universal license", "creative commons zero v1 0 universal license"],
     "CC-BY-4.0": _creative_commons("by", "attribution"),
@@ -55,10 +61,19 @@ VERBS = ["licensed under ", "released under ", "distributed under ", "available
 FORMS = [
     (r"\blicence\b", "license"),
     (rf"^(?:{'|'.join(SUBJECTS)})?(?:{'|'.join(VERBS)})(?:the terms of )?(?:the |an? )?", "under "),
-    (r"^(under .*?)(?: or (?:any )?later(?: version)?| only)?(?: see (?:the )?license.*)?$", "$1"),
+    (r"^(?:\w+ ){0,4}?(?:is |are )?(mit|isc|apache 2 0|bsd [23] clause|[al]?gpl ?v?[23](?: [01])?) licensed$", "under $1 license"),
     (r"^this (?:program|library|software) is free software (?=you can redistribute it)", ""),
+    (r"^neither the names? of .* nor the names of (?:its|their|any|the|other) (?:other )?contributors may", "neither the name of the copyright holder nor the names of its contributors may"),
+    (r"^permission to use copy modify and (?:or )?distribute", "permission to use copy modify and or distribute"),
     (r"^.* has waived all copyright and related or neighboring rights to .*$", "cc0 waiver"),
 ]
+# What may follow the name in a statement.
+ENDING = (r"^(under .*?)(?: or (?:any )?later(?: version)?| only)?(?: see (?:the )?license.*)?$", "$1")
+# Between two licences that one statement names.
+_NEXT_NAME = (
+    r",? (?:and|or)(?: at your option)?(?: under)?(?: the terms of)?(?: the| an?)? (?=(?:mit|apache|bsd|isc|expat|new bsd|modified bsd|simplified bsd|[23] clause bsd|gnu"
+    r"|[al]?gpl\w*|general public|lesser general|affero|mozilla|mpl|eclipse|epl|boost|zlib|unlicense|cc0?|creative commons)\b)"
+)
 
 _GNU_GRANT = (
     "you can redistribute it and or modify it under the terms of the gnu {} public license as published by the free software"
@@ -76,11 +91,19 @@ SENTENCES = {
     " materials provided with the distribution",
     "bsd-names": "neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific"
     " prior written permission",
+    "bsd-adverts": "all advertising materials mentioning features or use of this software must display the following acknowledgement",
+    "isc-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted provided that the above copyright notice and"
+    " this permission notice appear in all copies",
+    "0bsd-grant": "permission to use copy modify and or distribute this software for any purpose with or without fee is hereby granted",
+    "zlib-grant": "permission is granted to anyone to use this software for any purpose including commercial applications and to alter it and redistribute it freely subject to the"
+    " following restrictions",
+    "unlicense-grant": "this is free and unencumbered software released into the public domain",
     "apache-grant": "licensed under the apache license version 2 0 the license you may not use this file except in compliance with the license",
-    "gpl-2-grant": _GNU_GRANT.format("general", 2),
-    "gpl-3-grant": _GNU_GRANT.format("general", 3),
-    "lgpl-3-grant": _GNU_GRANT.format("lesser general", 3),
-    "agpl-3-grant": _GNU_GRANT.format("affero general", 3),
+    "gpl-2-grant": _GNU_GRANT.format("general", "2"),
+    "gpl-3-grant": _GNU_GRANT.format("general", "3"),
+    "lgpl-2-1-grant": _GNU_GRANT.format("lesser general", "2 1"),
+    "lgpl-3-grant": _GNU_GRANT.format("lesser general", "3"),
+    "agpl-3-grant": _GNU_GRANT.format("affero general", "3"),
     "mpl-notice": "if a copy of the mpl was not distributed with this file you can obtain one at https mozilla org mpl 2 0",
     "mpl-old-notice": "if a copy of the mpl was not distributed with this file you can obtain one at http mozilla org mpl 2 0",
     "cc0-waiver": "cc0 waiver",
@@ -88,12 +111,18 @@ SENTENCES = {
 
 # Licence and the sentences that state it, in their order; earlier rules go first.
 RULES = [
+    ("BSD-4-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-adverts", "bsd-names"]),
     ("BSD-3-Clause", ["bsd-grant", "bsd-source", "bsd-binary", "bsd-names"]),
     ("BSD-2-Clause", ["bsd-grant", "bsd-source", "bsd-binary"]),
     ("MIT", ["mit-grant", "mit-notice"]),
     ("Apache-2.0", ["apache-grant"]),
+    ("ISC", ["isc-grant"]),
+    ("0BSD", ["0bsd-grant"]),
+    ("Zlib", ["zlib-grant"]),
+    ("Unlicense", ["unlicense-grant"]),
     ("GPL-2.0", ["gpl-2-grant"]),
     ("GPL-3.0", ["gpl-3-grant"]),
+    ("LGPL-2.1", ["lgpl-2-1-grant"]),
     ("LGPL-3.0", ["lgpl-3-grant"]),
     ("AGPL-3.0", ["agpl-3-grant"]),
     ("MPL-2.0", ["mpl-notice"]),
@@ -102,7 +131,7 @@ RULES = [
     *((name, [f"named-{name}"]) for name in NAMES),
 ]
 # Every known sentence holds one of these.
-_HINTS = "(?i)licen[cs]|permi|redistribut|released under|distributed under|available under|published under|copy of the mpl|waived all copyright"
+_HINTS = "(?i)licen[cs]|permi|redistribut|released under|distributed under|available under|published under|copy of the mpl|advertising materials|unencumbered|waived all copyright"
 
 
 def _known_sentences() -> dict[str, str]:
@@ -122,8 +151,10 @@ def _identifiers(sentences: Column) -> Column:
     texts, names = F.lit(list(known)), F.lit(list(known.values()))
     normal = F.transform(F.filter(sentences, lambda s: s.rlike(_HINTS)), lambda s: F.trim(F.regexp_replace(F.lower(s), r"[^\p{L}\p{N}]+", " ")))
     # List marks such as "1." or "(a)" aren't part of a sentence.
-    forms = [(r"^(?:\d{1,2}|[a-z]) (?=redistributions|neither)", ""), *FORMS]
-    places = F.transform(normal, lambda s: F.array_position(texts, reduce(lambda text, form: F.regexp_replace(text, *form), forms, s)))
+    forms = [(r"^(?:\d{1,2}|[a-z]) (?=redistributions|neither|all advertising)", ""), *FORMS]
+    formed = F.transform(normal, lambda s: reduce(lambda text, form: F.regexp_replace(text, *form), forms, s))
+    single = F.flatten(F.transform(formed, lambda s: F.when(s.startswith("under "), F.split(F.regexp_replace(s, _NEXT_NAME, "\nunder "), "\n")).otherwise(F.array(s))))
+    places = F.transform(single, lambda s: F.array_position(texts, F.regexp_replace(s, *ENDING)))
     return F.concat(F.lit(","), F.array_join(F.transform(F.filter(places, lambda at: at > 0), lambda at: F.element_at(names, at.cast("int"))), ","), F.lit(","))
 
 
@@ -141,10 +172,11 @@ def add_licences(docs: DataFrame) -> DataFrame:
     """Add ``licences``, the sorted names of all licences that each whole text states.
 
     Sentences may run over several lines or have a line of their own, so the
-    text is read both ways; the stop in "v. 2.0" ends no sentence.  Null texts and texts without a licence get an
-    empty list."""
+    text is read both ways; the stops in "v. 2.0" and "Example Inc. nor" end no
+    sentence.  A statement may name several licences.  "Apache License" without a
+    version means 2.0.  Null texts and texts without a licence get an empty list."""
     text = F.coalesce(F.col("text"), F.lit(""))
-    running = F.split(text, r"(?<=[.!?:])(?<!\b[vV]\.)[\"')\]]*\s+|\n\s*\n")
+    running = F.split(text, r"(?<=[.!?:])(?<!\b[vV]\.)(?!(?<=\b(?:Inc|Ltd|Co|Corp|Univ|U)\.)\s+[a-z])[\"')\]]*\s+|\n\s*\n")
     by_line = F.split(text, r"\n|(?<=[.!?])(?<!\b[vV]\.)\s+")
     both = F.array_union(_licences(_identifiers(running)), _licences(_identifiers(by_line)))
     return docs.withColumn("licences", F.when(text.rlike(_HINTS), F.array_sort(both)).otherwise(F.array().cast("array<string>")))

@@ -60,6 +60,26 @@ APACHE = """Licensed under the Apache License, Version 2.0 (the "License");
 you may not use this file except in compliance with the License.
 You may obtain a copy of the License at"""
 
+ISC = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+
+
+def test_parts_that_vary(spark):
+    """Holders' names are made up."""
+    holders = ["Example Inc.", "the University", "the University of Somewhere, Ltd.", "Some One"]
+    cases = [(BSD + NAMES.replace("the copyright holder", holder), ["BSD-3-Clause"]) for holder in holders]
+    adverts = "3. All advertising materials mentioning features or use of this software must display the following acknowledgement:\nThis product includes software by Some One.\n"
+    cases += [
+        (BSD + adverts + NAMES.replace("3.", "4."), ["BSD-4-Clause"]), (ISC.replace("and/or", "and"), ["ISC"]), (ISC.split(",\n")[0].split(", provided")[0] + ".", ["0BSD"]),
+        ("Licensed under the MIT License or the Apache License.", ["Apache-2.0", "MIT"]),
+        ("Available under the terms of the GPLv2 or later and the Mozilla Public License 2.0.", ["GPL-2.0", "MPL-2.0"]),
+        ("We compare the MIT license and the Apache License.", []), ("The mit is licensed", []), ("Copyright 2020 Example Inc. Released under the MIT License.", ["MIT"]),
+    ]
+    docs = spark.createDataFrame([(i, c[0]) for i, c in enumerate(cases)], "doc_id int, text string")
+    out = {r.doc_id: r.licences for r in licences.add_licences(docs).collect()}
+    assert out == {i: c[1] for i, c in enumerate(cases)}
+
 
 def test_official_notices(spark):
     cases = [
@@ -70,6 +90,9 @@ def test_official_notices(spark):
         ("Released under the terms of the MIT licence.", "MIT"), ("Licensed under the BSD 2-Clause License.", "BSD-2-Clause"),
         ('Licensed under a BSD 3-Clause "New" or "Revised" License.', "BSD-3-Clause"), ("Licensed under the Mozilla Public License, v. 2.0.", "MPL-2.0"),
         ("Licensed under the GNU General Public License v3.0.", "GPL-3.0"), ("Licensed under the terms of the GNU General Public License v2.0.", "GPL-2.0"),
+        (GNU.format(";", "Lesser General", "2.1"), "LGPL-2.1"), ("Licensed under the GNU Lesser General Public License v2.1.", "LGPL-2.1"), ("This project is MIT licensed.", "MIT"),
+        ("Licensed under the Eclipse Public License 2.0.", "EPL-2.0"), ("Distributed under the Boost Software License, Version 1.0.", "BSL-1.0"), (ISC, "ISC"),
+        ("Released under the zlib license.", "Zlib"), ("This is free and unencumbered software released into the public domain.", "Unlicense"),
         ("SPDX-License-Identifier: GPL-3.0-or-later", "GPL-3.0"), ("This software is licensed under the GPLv3 or later.", "GPL-3.0"), ("This work is licensed under CC BY-SA 4.0. To view a copy, ask.", "CC-BY-SA-4.0"),
     ]
     forms = {"": "BY", "-ShareAlike": "BY-SA", "-NonCommercial": "BY-NC", "-NoDerivatives": "BY-ND", "-NonCommercial-ShareAlike": "BY-NC-SA", "-NonCommercial-NoDerivatives": "BY-NC-ND"}
