@@ -40,3 +40,20 @@ def test_odd_vectors(spark, monkeypatch):
     few = neighbours.nearest(table.where("vec_id in (1, 2, 50)"), F.col("vec_id") == 50).collect()
     assert [r.vec_id for r in sorted(few, key=lambda r: r["rank"])] == [1, 2]
     assert neighbours.nearest(table.limit(0), F.lit(True)).count() == 0
+
+
+def test_share_of_vectors_compared_falls_as_they_grow():
+    """Random unit vectors; recall of the 10 nearest stays at 0.9 or more."""
+    shares = []
+    for count in (2_000, 20_000):
+        data = np.random.default_rng(7).normal(size=(count, 24))
+        data /= np.linalg.norm(data, axis=1, keepdims=True)
+        cells = neighbours.Cells(count, 24, neighbours.TABLES, neighbours.PROBES)
+        seen = np.zeros((100, count), dtype=bool)
+        for table in range(neighbours.TABLES):
+            own, probed = cells.nearest(data, table, 1)[:, 0], cells.nearest(data[:100], table, cells.probes)
+            seen |= np.stack([np.isin(own, wanted) for wanted in probed])
+        order = np.argsort(-(data[:100] @ data.T), axis=1)[:, 1:11]
+        assert np.take_along_axis(seen, order, axis=1).mean() >= 0.9
+        shares.append(seen.mean())
+    assert shares[1] < 0.7 * shares[0]
