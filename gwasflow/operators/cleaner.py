@@ -16,8 +16,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from gwasflow.functions.alleles import UNAMBIGUOUS_CODES
 from gwasflow.operators import qc
-from gwasflow.operators.harmonise import HARMONISED_COLUMNS
+from gwasflow.operators.harmonise import HARMONISED_COLUMNS, code_alleles
 from gwasflow.operators.statistics import with_imputed_se
 from gwasflow.sources.tables import cut_lineage
 
@@ -82,7 +83,7 @@ def audit_rows(harmonised: DataFrame, meta: DataFrame) -> DataFrame:
 
     # N range from the survivors of the steps above.
     bounds = qc.n_bounds(tagged.where(alive), meta).select("study_id", "lower", "upper")
-    tagged = tagged.join(bounds, "study_id", "left")
+    tagged = tagged.join(bounds, "study_id", "left").withColumn("n_judged", F.col("lower").isNotNull())
     n_ok = F.col("lower").isNull() | ((F.col("N") > F.col("lower")) & (F.col("N") < F.col("upper")))
     tagged = tagged.withColumn(
         "dropped_at", F.when(alive & ~F.coalesce(n_ok, F.lit(False)), F.lit("sample_size")).otherwise(F.col("dropped_at"))
@@ -91,7 +92,7 @@ def audit_rows(harmonised: DataFrame, meta: DataFrame) -> DataFrame:
 
     # Genomic control, judged on the survivors, undone for every row.
     detected = (
-        qc.detect_genomic_control(tagged.where(alive).drop(*_FLAGS), meta)
+        qc.detect_genomic_control(tagged.where(alive).drop(*_FLAGS, "n_judged"), meta)
         .where("detected")
         .select("study_id", F.lit(True).alias("gc_replaced"))
     )
@@ -118,9 +119,16 @@ def cleaned_rows(audited: DataFrame) -> DataFrame:
     return audited.where(F.col("dropped_at").isNull()).select(*HARMONISED_COLUMNS)
 
 
-def run_log(audited: DataFrame, report: DataFrame, meta: DataFrame) -> DataFrame:
+def input_counts(stats: DataFrame) -> DataFrame:
+    """Per study: ``rows_read``, and ``rows_coded`` with an unambiguous allele pair."""
+    return code_alleles(stats).groupBy("study_id").agg(F.count("*").alias("rows_read"), F.count_if(F.col("IUPAC").isin(*UNAMBIGUOUS_CODES)).alias("rows_coded"))
+
+
+def run_log(audited: DataFrame, report: DataFrame, meta: DataFrame, inputs: DataFrame) -> DataFrame:
     """Per study and step: rows remaining after the step, and whether the
-    study skipped it.  Step 0 (``harmonise``) holds the harmonised rows.
+    study skipped it.  The first steps are ``read``, ``allele_pairs`` (see
+    ``input_counts``) and ``harmonise``.  A study whose N don't vary skips the
+    N filter.
 
     One grouped count over the tagged rows gives every step's survivors,
     since a row dropped at step k is alive at every earlier step."""
@@ -130,10 +138,13 @@ def run_log(audited: DataFrame, report: DataFrame, meta: DataFrame) -> DataFrame
     counts = audited.groupBy("study_id").agg(
         *[F.count_if(dropped_order > i).alias(f"after_{i}") for i in range(len(STEPS) + 1)],
         F.max(F.col("gc_replaced").cast("int")).alias("gc_replaced"),
+        F.max("n_judged").alias("n_judged"),
     )
     steps = F.array(*[
-        F.struct(F.lit(i).alias("step_order"), F.lit(name).alias("step"), F.col(f"after_{i}").alias("rows"))
-        for i, name in enumerate(["harmonise"] + [n for n, _ in STEPS])
+        F.struct(F.lit(i).alias("step_order"), F.lit(name).alias("step"), F.col(rows).alias("rows"))
+        for i, (name, rows) in enumerate([
+            ("read", "rows_read"), ("allele_pairs", "rows_coded"), ("harmonise", "after_0"), *((name, f"after_{at}") for name, at in order.items()),
+        ])
     ])
     flags = meta.select("study_id", *_FLAGS)
     skip = {name: flag for name, flag in STEPS}
@@ -142,12 +153,13 @@ def run_log(audited: DataFrame, report: DataFrame, meta: DataFrame) -> DataFrame
         if flag is not None:
             skipped = F.when(F.col("step") == name, ~F.col(flag)).otherwise(skipped)
     se_skip = ~(F.col("has_SE") | F.col("has_BETA") | F.col("has_OR"))
+    skipped = F.when(F.col("step") == "sample_size", ~F.coalesce("n_judged", F.lit(False))).otherwise(skipped)
     skipped = F.when(F.col("step") == "standard_error", se_skip).otherwise(skipped)
     base = report.select("study_id", "route", "build", "failure")
     return (
         base.join(counts, "study_id", "left")
-        .join(flags, "study_id")
-        .select("study_id", "route", "build", "failure", "gc_replaced", *_FLAGS, F.inline(steps))
+        .join(flags, "study_id").join(inputs, "study_id", "left")
+        .select("study_id", "route", "build", "failure", "gc_replaced", "n_judged", *_FLAGS, F.inline(steps))
         .withColumn("rows", F.coalesce("rows", F.lit(0)).cast("long"))
         .withColumn("skipped", skipped)
         .withColumn(

@@ -9,13 +9,14 @@ them over all studies in a few joins, and what is left shrinks quickly.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gwasflow.sources.tables import cut_lineage
 
 LINKED_R2 = 0.1
 SIGNIFICANT_P = 5e-8
+LOCUS_GAP = 500_000  # bases between neighbours of one locus, at most
 
 
 def _rank(p: Column, snp: Column) -> Column:
@@ -62,3 +63,36 @@ def clump(variants: DataFrame, entries: DataFrame, r2: float = LINKED_R2) -> Dat
     led = variants.join(leads, ["study_id", "SNP"], "left")
     p = F.when(F.col("best").isNull(), F.col("P")).when(~F.col("best.none"), F.col("best.p"))
     return led.select("study_id", "SNP", "P", F.coalesce("best.snp", "SNP").alias("lead"), F.coalesce(p < SIGNIFICANT_P, F.lit(False)).alias("significant"))
+
+
+def panel_positions(variants: DataFrame, reference: DataFrame, builds: DataFrame) -> DataFrame:
+    """Set ``BP`` to the GRCh37 position of the panel row that each variant was matched to.
+
+    ``builds`` has ``study_id`` and ``build``, the build that the study's own
+    positions are in; variants of studies without one are on GRCh37 already."""
+    places = reference.select("SNP", "CHR", F.col("BP_GRCh37").alias("_at"), F.inline(F.array(*(
+        F.struct(F.lit(build).alias("build"), F.col(f"BP_{build}").alias("BP")) for build in ("GRCh36", "GRCh37", "GRCh38")
+    )))).groupBy("SNP", "CHR", "build", "BP").agg(F.min("_at").alias("_at"))
+    own = variants.join(builds.select("study_id", F.coalesce("build", F.lit("GRCh37")).alias("build")), "study_id")
+    return own.join(places, ["SNP", "CHR", "build", "BP"]).drop("BP", "build").withColumnRenamed("_at", "BP")
+
+
+def shared_loci(variants: DataFrame, gap: int = LOCUS_GAP) -> DataFrame:
+    """Regions with genome-wide significant variants, and the studies and traits that share them.
+
+    ``variants`` hold ``study_id, trait, SNP, CHR, BP, P`` of all studies on one
+    build.  Neighbours at most ``gap`` bases apart belong to one locus.  Its lead
+    is the variant with the smallest P, ties by name, then study.
+
+    Loci are cut on the distinct positions of a chromosome, of which there are
+    never more than the panel has, however many studies there are."""
+    strong = variants.where(F.col("P") < SIGNIFICANT_P)
+    along = Window.partitionBy("CHR").orderBy("BP")
+    starts = F.when(F.coalesce(F.col("BP") - F.lag("BP").over(along) > gap, F.lit(True)), F.col("BP"))
+    places = strong.select("CHR", "BP").distinct().withColumn("_start", starts)
+    places = places.withColumn("first_bp", F.max("_start").over(along)).drop("_start")
+    best = F.min(F.struct("P", "SNP", "study_id"))
+    return strong.join(places, ["CHR", "BP"]).groupBy("CHR", "first_bp").agg(
+        F.max("BP").alias("last_bp"), F.count_distinct("SNP").alias("variants"), F.count_distinct("study_id").alias("studies"),
+        F.array_sort(F.collect_set("trait")).alias("traits"), best.alias("_lead"),
+    ).select("CHR", "first_bp", "last_bp", "variants", "studies", "traits", F.col("_lead.SNP").alias("lead"), F.col("_lead.study_id").alias("lead_study"))

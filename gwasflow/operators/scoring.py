@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from gwasflow.functions.alleles import complement_base
 from gwasflow.operators.statistics import effect_prefer_beta, effective_n, case_control_counts, try_ratio
 
+P_THRESHOLDS = (5e-8, 1e-6, 1e-4, 0.001, 0.01, 0.05, 0.1, 0.5, 1.0)
 MODELS = ("inf", "auto", "both")
 
 # SD check thresholds: statistic-implied SD against the panel-frequency SD.
@@ -98,6 +99,19 @@ def weighted_scores(weights: DataFrame, dosages: DataFrame, keys: tuple[str, ...
     )
 
 
+def threshold_scores(leads: DataFrame, dosages: DataFrame, thresholds: tuple[float, ...] = P_THRESHOLDS) -> DataFrame:
+    """Scores of each study and sample from the leads with P up to each threshold.
+
+    ``leads`` hold ``study_id, SNP, P, effect``.  A genotype is read once for each
+    study, whatever the number of thresholds: sums are made for the leads between
+    two thresholds, then added up.  Leads with a null P never count."""
+    steps = F.array(*map(F.lit, sorted(thresholds)))
+    banded = leads.withColumn("_band", F.array_min(F.filter(steps, lambda t: F.col("P") <= t))).where("_band is not null")
+    sums = weighted_scores(banded, dosages, ("study_id", "_band"), "effect")
+    reached = sums.withColumn("threshold", F.explode(F.filter(steps, lambda t: t >= F.col("_band"))))
+    return reached.groupBy("study_id", "threshold", "sample_id").agg(F.sum("score").alias("score"), F.sum("variants_used").alias("variants_used"))
+
+
 def upsert_manifest(requests: DataFrame, current: DataFrame | None = None) -> DataFrame:
     """Merge requests into the manifest: per study the latest request (by
     requested_at, then larger request_id) decides; ``remove`` deletes.

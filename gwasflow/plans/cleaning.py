@@ -287,7 +287,7 @@ def audited(spark: SparkSession, data_dir: str, study_ids: list[int] | None = No
 def cleaning_run_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per study and cleaning step: rows remaining and skipped steps."""
     tagged, report, meta = audited(spark, data_dir)
-    return cleaner.run_log(tagged, report, meta)
+    return cleaner.run_log(tagged, report, meta, cleaner.input_counts(typed_stats(spark, data_dir)))
 
 
 def variant_study_coverage(spark: SparkSession, data_dir: str) -> DataFrame:

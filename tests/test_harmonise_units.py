@@ -187,10 +187,17 @@ def test_audit_counts_never_rise(spark):
     tagged = cleaner.audit_rows(rows.select(*hz.HARMONISED_COLUMNS), meta)
     report = meta.select("study_id", F.lit("rsid").alias("route"), F.lit(None).cast("string").alias("build"),
                          F.lit(None).cast("string").alias("failure"))
-    log = cleaner.run_log(tagged, report, meta).orderBy("step_order").collect()
+    study = meta.first().study_id
+    pairs = [("A", "G"), ("c", "a"), ("A", "C"), ("G", "A"), ("T", "G"), ("A", "T"), ("A", "GG"), (None, "A")]
+    stats = spark.createDataFrame([(study, *pair) for pair in pairs], "study_id long, A1 string, A2 string")
+    log = cleaner.run_log(tagged, report, meta, cleaner.input_counts(stats)).orderBy("step_order").collect()
     counts = [r.rows for r in log]
     assert counts == sorted(counts, reverse=True)
-    assert counts[0] == 5 and counts[-1] == 1
+    assert counts[:3] == [8, 5, 5] and counts[-1] == 1
+    # Only N = 10 and 13 are left at that step, or a single N: then it is skipped.
+    assert [r.skipped for r in log if r.step == "sample_size"] == [False]
+    same = cleaner.audit_rows(rows.select(*hz.HARMONISED_COLUMNS).withColumn("N", F.lit(7.0)), meta)
+    assert [r.skipped for r in cleaner.run_log(same, report, meta, cleaner.input_counts(stats)).where("step = 'sample_size'").collect()] == [True]
     assert [r.SNP for r in cleaner.cleaned_rows(tagged).collect()] == ["a"]
 
 
