@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 from datetime import datetime
 from types import SimpleNamespace
+from uuid import uuid4
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -57,6 +58,17 @@ def test_scores_skip_missing_dosages(spark):
     assert got == {7: (1.0, 1), 8: (-0.5, 2)}
 
 
+def test_scores_never_broadcast_the_genotypes(spark, scratch):
+    # Files this small are below Spark's limit for broadcasts, whatever they hold.
+    path = f"{scratch}/dosages-{uuid4().hex}"
+    variant = "concat('rs', id % 2) as SNP"
+    spark.range(1000).selectExpr("id as sample_id", variant, "1.0D as dosage").write.parquet(path)
+    weights = spark.range(2).selectExpr("0L as study_id", variant, "0.5D as w")
+    scores = scoring.weighted_scores(weights, spark.read.parquet(path), ("study_id",), "w")
+    assert {(r.score, r.variants_used) for r in scores.collect()} == {(0.5, 1)}
+    assert "Broadcast" not in scores._jdf.queryExecution().executedPlan().toString()
+
+
 def test_manifest_latest_request_wins_and_is_idempotent(spark):
     t = datetime(2024, 1, 1)
     req = spark.createDataFrame([
