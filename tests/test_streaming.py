@@ -13,9 +13,9 @@ from compare import duck
 from gwasflow.sources.uploads import parse_uploads
 from gwasflow.sources import sumstats as ss
 from gwasflow.sources.tables import load
-from gwasflow.streaming.clean_studies import run_clean_studies
-from gwasflow.streaming.stats_ingest import ingest_result, row_key, run_stats_ingest
-from gwasflow.streaming.upload_ingest import run_upload_ingest
+from gwasflow.streaming.clean_studies import run_clean_studies, stream_clean_studies
+from gwasflow.streaming.stats_ingest import ingest_result, row_key, run_stats_ingest, stream_stats_ingest
+from gwasflow.streaming.upload_ingest import run_upload_ingest, stream_upload_ingest
 
 BATCH_TOTALS = """
 WITH d AS (SELECT DISTINCT * FROM assoc_stats),
@@ -111,3 +111,17 @@ def test_rows_a_microsecond_apart_are_different(spark):
     times = ["2024-01-01 00:00:00.000001", "2024-01-01 00:00:00.000002", "2024-01-01 00:00:00.000002"]
     rows = spark.createDataFrame([(t, x) for t, x in zip(times, [0.0, 0.0, -0.0])], "t string, x double").selectExpr("cast(t as timestamp) t", "x")
     assert rows.select(row_key(rows)).distinct().count() == 2
+
+
+def _in_folders(spark, scratch, source, *names):
+    """A data folder in which each table is a folder of two files."""
+    folder = tempfile.mkdtemp(prefix="tables-", dir=scratch)
+    for name in names:
+        load(spark, source, name).repartition(2).write.parquet(os.path.join(folder, f"{name}.parquet"))
+    return folder
+
+
+def test_stats_ingest_reads_a_table_of_several_files(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001")
+    got = stream_stats_ingest(spark, _in_folders(spark, scratch, source, "assoc_stats"))
+    assert sorted(got.collect()) == sorted(stream_stats_ingest(spark, source).collect())
