@@ -125,3 +125,11 @@ def test_stats_ingest_reads_a_table_of_several_files(spark, data_root, scratch):
     source = os.path.join(data_root, "sf0.001")
     got = stream_stats_ingest(spark, _in_folders(spark, scratch, source, "assoc_stats"))
     assert sorted(got.collect()) == sorted(stream_stats_ingest(spark, source).collect())
+
+
+def test_upload_ingest_reads_a_table_of_several_files(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001")
+    folder = _in_folders(spark, scratch, source, "upload_lines", "study_files")
+    want = parse_uploads(load(spark, source, "upload_lines"), load(spark, source, "study_files")).rows
+    got = stream_upload_ingest(spark, folder).select(*want.columns)
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
