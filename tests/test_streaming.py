@@ -133,3 +133,10 @@ def test_upload_ingest_reads_a_table_of_several_files(spark, data_root, scratch)
     want = parse_uploads(load(spark, source, "upload_lines"), load(spark, source, "study_files")).rows
     got = stream_upload_ingest(spark, folder).select(*want.columns)
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.collect()))
+
+
+def test_incremental_cleaning_reads_a_table_of_several_files(spark, data_root, scratch):
+    source = os.path.join(data_root, "sf0.001")
+    folder = _in_folders(spark, scratch, source, "assoc_stats", "study_files", "panel_variants")
+    got, want = (stream_clean_studies(spark, place) for place in (folder, source))
+    assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
