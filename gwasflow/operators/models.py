@@ -18,6 +18,7 @@ never touches the data.
 
 from __future__ import annotations
 
+import math
 from functools import reduce
 from typing import NamedTuple
 
@@ -53,7 +54,7 @@ class AutoResult(NamedTuple):
 
 
 def _rng(*keys: int) -> np.random.Generator:
-    return np.random.default_rng([int(k) & 0xFFFFFFFF for k in keys])
+    return np.random.default_rng(np.array([int(k) & 0xFFFFFFFF for k in keys], dtype=np.uint32))
 
 
 def _keep(df: DataFrame) -> DataFrame:
@@ -88,27 +89,32 @@ def _sweep_batches(iteration: int, burn_in: int, sweeps: int, seed: int):
         for pdf in batches:
             out = []
             for row in pdf.itertuples(index=False):
-                k = len(row.b)
-                r = _block_matrix(k, row.pair_a, row.pair_b, row.pair_r)
-                b = np.asarray(row.b, dtype=float)
-                beta = np.asarray(row.beta, dtype=float).copy()
+                alone = len(row.b) == 1
+                r = None if alone else _block_matrix(len(row.b), row.pair_a, row.pair_b, row.pair_r)
+                b = np.asarray(row.b, dtype=float).tolist()
+                beta = np.asarray(row.beta, dtype=float).tolist()
+                fitted = None if alone else r @ beta
                 rng = _rng(seed, row.study_id, row.unit, row.chain, iteration)
                 n, p, h2, m = float(row.N_med), float(row.p), float(row.h2), float(row.M)
                 slab = n * h2 / (m * p)
                 shrink = 1.0 / (1.0 + 1.0 / slab)
-                sd = np.sqrt(shrink / n)
-                odds = (1.0 - p) / p * np.sqrt(1.0 + slab)
-                total = np.array(row.beta_sum, dtype=float)
+                sd = math.sqrt(shrink / n)
+                odds = (1.0 - p) / p * math.sqrt(1.0 + slab)
+                total = np.asarray(row.beta_sum, dtype=float).tolist()
                 for _ in range(sweeps):
-                    for j in range(k):
-                        res = b[j] - (r[j] @ beta - beta[j])
+                    for j, old in enumerate(beta):
+                        res = b[j] if alone else b[j] - (float(fitted[j]) - old)
                         expo = min(0.5 * res * res * n * shrink, 700.0)
-                        postp = 1.0 / (1.0 + odds * np.exp(-expo))
-                        beta[j] = rng.normal(shrink * res, sd) if rng.random() < postp else 0.0
+                        postp = 1.0 / (1.0 + odds * math.exp(-expo))
+                        new = shrink * res + sd * rng.standard_normal() if rng.random() < postp else 0.0
+                        if new != old:  # most variants stay at 0, which changes nothing for the others
+                            beta[j] = new
+                            if not alone:
+                                fitted += (new - old) * r[j]
                     if iteration >= burn_in:
-                        total += beta
-                out.append((row.study_id, row.unit, row.chain, beta.tolist(), total.tolist(),
-                            int(np.count_nonzero(beta)), float(beta @ r @ beta)))
+                        total = [t + x for t, x in zip(total, beta)]
+                explained = beta[0] ** 2 if alone else float(np.dot(beta, r @ beta))
+                out.append((row.study_id, row.unit, row.chain, beta, total, len(beta) - beta.count(0.0), explained))
             yield pd.DataFrame(out, columns=[f.name for f in _STATE_SCHEMA.fields])
     return sweep
 
@@ -203,11 +209,13 @@ def auto_model(
     params = _keep(studies.select(
         "study_id", chain_ids, F.lit(0).alias("iteration"), F.lit(H2_INIT).alias("h2")
     ).withColumn("p", F.greatest(P_INIT / F.pow(F.lit(10.0), F.col("chain") - 1), F.lit(P_BOUNDS[0]))))
+    # Blocks are small but take long to sample: Spark, which goes by size, would put them all into one task.
+    tasks = 2 * matched.sparkSession.sparkContext.defaultParallelism
     trace, finished, outcomes = None, [], []
     for it in range(1, iterations + 1):
         joined = block_table.join(state, ["study_id", "unit"]).join(
             params.select("study_id", "chain", "p", "h2"), ["study_id", "chain"]
-        )
+        ).repartition(tasks, "study_id", "unit", "chain")
         state = _keep(joined.mapInPandas(_sweep_batches(it, burn_in, sweeps, seed), _STATE_SCHEMA))
         stats = state.groupBy("study_id", "chain").agg(
             F.sum("n_causal").alias("n_causal"), F.sum("h2_part").alias("h2_sum")

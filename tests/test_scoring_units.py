@@ -182,6 +182,22 @@ def test_studies_leave_the_auto_model_when_they_converge(spark, monkeypatch):
     assert result.weights.groupBy("study_id").count().where("count = 5").count() == 2
 
 
+def test_auto_model_samples_blocks_in_several_tasks(spark, monkeypatch):
+    entries, matched = _ld_fixture(spark)
+    many = matched.crossJoin(spark.range(20)).withColumn("study_id", F.col("id")).drop("id")
+    files, keep = [], models._keep
+
+    def counted(df):
+        stored = keep(df)
+        if "n_causal" in df.columns:
+            files.append(len(stored.inputFiles()))
+        return stored
+
+    monkeypatch.setattr(models, "_keep", counted)
+    models.auto_model(many, ld.ld_restrict(entries, many), chains=2, burn_in=1, iterations=2, sweeps=1)
+    assert len(files) == 2 and min(files) > 1
+
+
 def test_auto_model_finds_the_simulated_parameters(spark):
     size, causal, n = 400, 20, 50_000.0
     rng = np.random.default_rng(3)
