@@ -18,7 +18,6 @@ never touches the data.
 
 from __future__ import annotations
 
-import math
 from functools import reduce
 from typing import NamedTuple
 
@@ -39,6 +38,8 @@ ITERATIONS = 20
 COMPARED_EVERY = 10
 MOST_RHAT = 1.1
 SWEEPS = 10
+# Numbers in the LD matrices that a task holds at a time.
+MOST_CELLS = 1 << 22
 P_INIT = 0.3
 H2_INIT = 0.1
 P_BOUNDS = (1e-5, 1.0)
@@ -76,46 +77,79 @@ _STATE_SCHEMA = T.StructType([
 ])
 
 
-def _block_matrix(k: int, pa, pb, pr) -> np.ndarray:
-    r = np.eye(k)
-    if pa is not None:
-        a, b = np.asarray(pa), np.asarray(pb)
-        r[a, b] = r[b, a] = pr
+def _uniforms(start: np.ndarray, step: np.ndarray) -> np.ndarray:
+    """Numbers between 0 and 1: place ``step`` of the SplitMix64 stream that begins at ``start``."""
+    x = start + (step + 1) * np.uint64(0x9E3779B97F4A7C15)
+    x = (x ^ (x >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
+    x = (x ^ (x >> 27)) * np.uint64(0x94D049BB133111EB)
+    return (((x ^ (x >> 31)) >> 11) + 0.5) * 2.0**-53
+
+
+def _block_matrices(blocks: pd.DataFrame, width: int) -> np.ndarray:
+    r = np.zeros((len(blocks), width, width))
+    r[:, range(width), range(width)] = 1.0
+    linked = np.flatnonzero(blocks["pair_a"].notna()) if width > 1 else []
+    if len(linked):
+        a, b, pr = (np.concatenate(blocks[c].iloc[linked].to_list()) for c in ("pair_a", "pair_b", "pair_r"))
+        at = np.repeat(linked, blocks["pair_a"].iloc[linked].map(len))
+        r[at, a, b] = r[at, b, a] = pr
     return r
 
 
-def _sweep_batches(iteration: int, burn_in: int, sweeps: int, seed: int):
+def _sweep_blocks(blocks: pd.DataFrame, sweeps: int, counted: bool) -> pd.DataFrame:
+    """Gibbs sweeps over many blocks side by side: each step updates one variant of every block.
+
+    ``blocks`` are in order of size, so those that have a j-th variant are the last ones."""
+    sizes = blocks["b"].map(len).to_numpy()
+    width = int(sizes[-1])
+    there = np.arange(width) < sizes[:, None]
+    b, beta, total = np.zeros((3, len(blocks), width))
+    for table, name in ((b, "b"), (beta, "beta"), (total, "beta_sum")):
+        table[there] = np.concatenate(blocks[name].to_list())
+    r = _block_matrices(blocks, width)
+    fitted = np.einsum("nij,nj->ni", r, beta)
+    n, p, h2, m = (blocks[c].to_numpy(float) for c in ("N_med", "p", "h2", "M"))
+    start = blocks["draws"].to_numpy(np.int64).view(np.uint64)
+    slab = n * h2 / (m * p)
+    shrink = 1.0 / (1.0 + 1.0 / slab)
+    sd = np.sqrt(shrink / n)
+    odds = (1.0 - p) / p * np.sqrt(1.0 + slab)
+    firsts = np.searchsorted(sizes, np.arange(width), side="right")
+    for sweep in range(sweeps):
+        for j, first in enumerate(firsts):
+            old = beta[first:, j]
+            res = b[first:, j] - (fitted[first:, j] - old)
+            expo = np.minimum(0.5 * res * res * n[first:] * shrink[first:], 700.0)
+            step = (3 * (sweep * sizes[first:] + j)).astype(np.uint64)
+            causal = np.flatnonzero(_uniforms(start[first:], step) < 1.0 / (1.0 + odds[first:] * np.exp(-expo)))
+            u, v = (_uniforms(start[first + causal], step[causal] + np.uint64(k)) for k in (1, 2))
+            new = np.zeros(len(old))
+            new[causal] = shrink[first + causal] * res[causal] + sd[first + causal] * np.sqrt(-2.0 * np.log(u)) * np.cos(2.0 * np.pi * v)
+            change = new - old
+            moved = np.flatnonzero(change)  # most variants stay at 0, which changes nothing for the others
+            fitted[first + moved] += change[moved, None] * r[first + moved, j]
+            beta[first:, j] = new
+        if counted:
+            total += beta
+    ends = np.cumsum(sizes)[:-1]
+    return pd.DataFrame({
+        "study_id": blocks["study_id"].to_numpy(), "unit": blocks["unit"].to_numpy(), "chain": blocks["chain"].to_numpy(),
+        "beta": np.split(beta[there], ends), "beta_sum": np.split(total[there], ends),
+        "n_causal": np.count_nonzero(beta, axis=1), "h2_part": np.einsum("ni,nij,nj->n", beta, r, beta, optimize=True),
+    })
+
+
+def _sweep_batches(iteration: int, burn_in: int, sweeps: int):
     def sweep(batches):
         for pdf in batches:
-            out = []
-            for row in pdf.itertuples(index=False):
-                alone = len(row.b) == 1
-                r = None if alone else _block_matrix(len(row.b), row.pair_a, row.pair_b, row.pair_r)
-                b = np.asarray(row.b, dtype=float).tolist()
-                beta = np.asarray(row.beta, dtype=float).tolist()
-                fitted = None if alone else r @ beta
-                rng = _rng(seed, row.study_id, row.unit, row.chain, iteration)
-                n, p, h2, m = float(row.N_med), float(row.p), float(row.h2), float(row.M)
-                slab = n * h2 / (m * p)
-                shrink = 1.0 / (1.0 + 1.0 / slab)
-                sd = math.sqrt(shrink / n)
-                odds = (1.0 - p) / p * math.sqrt(1.0 + slab)
-                total = np.asarray(row.beta_sum, dtype=float).tolist()
-                for _ in range(sweeps):
-                    for j, old in enumerate(beta):
-                        res = b[j] if alone else b[j] - (float(fitted[j]) - old)
-                        expo = min(0.5 * res * res * n * shrink, 700.0)
-                        postp = 1.0 / (1.0 + odds * math.exp(-expo))
-                        new = shrink * res + sd * rng.standard_normal() if rng.random() < postp else 0.0
-                        if new != old:  # most variants stay at 0, which changes nothing for the others
-                            beta[j] = new
-                            if not alone:
-                                fitted += (new - old) * r[j]
-                    if iteration >= burn_in:
-                        total = [t + x for t, x in zip(total, beta)]
-                explained = beta[0] ** 2 if alone else float(np.dot(beta, r @ beta))
-                out.append((row.study_id, row.unit, row.chain, beta, total, len(beta) - beta.count(0.0), explained))
-            yield pd.DataFrame(out, columns=[f.name for f in _STATE_SCHEMA.fields])
+            sizes = pdf["b"].map(len).to_numpy()
+            order = np.argsort(sizes, kind="stable")
+            begin = 0
+            while begin < len(order):  # as many blocks as their matrices leave room for, one at least
+                cells = np.arange(1, len(order) - begin + 1) * sizes[order[begin:]] ** 2
+                end = begin + max(1, int(np.searchsorted(cells, MOST_CELLS, side="right")))
+                yield _sweep_blocks(pdf.iloc[order[begin:end]], sweeps, iteration >= burn_in)
+                begin = end
     return sweep
 
 
@@ -213,10 +247,12 @@ def auto_model(
     tasks = 2 * matched.sparkSession.sparkContext.defaultParallelism
     trace, finished, outcomes = None, [], []
     for it in range(1, iterations + 1):
-        joined = block_table.join(state, ["study_id", "unit"]).join(
+        joined = block_table.drop("snps").join(state, ["study_id", "unit"]).join(
             params.select("study_id", "chain", "p", "h2"), ["study_id", "chain"]
         ).repartition(tasks, "study_id", "unit", "chain")
-        state = _keep(joined.mapInPandas(_sweep_batches(it, burn_in, sweeps, seed), _STATE_SCHEMA))
+        # Each block draws from a stream of its own, whatever other blocks its task gets.
+        drawn = joined.withColumn("draws", F.xxhash64(F.lit(seed), "study_id", "unit", "chain", F.lit(it)))
+        state = _keep(drawn.mapInPandas(_sweep_batches(it, burn_in, sweeps), _STATE_SCHEMA))
         stats = state.groupBy("study_id", "chain").agg(
             F.sum("n_causal").alias("n_causal"), F.sum("h2_part").alias("h2_sum")
         ).join(studies, "study_id")

@@ -8,6 +8,7 @@ from types import SimpleNamespace
 from uuid import uuid4
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import functions as F
 
 from builders import study_files
@@ -198,6 +199,31 @@ def test_auto_model_samples_blocks_in_several_tasks(spark, monkeypatch):
     assert len(files) == 2 and min(files) > 1
 
 
+def test_blocks_are_sampled_side_by_side_and_right():
+    r, n, p, h2, m = 0.6, 1000.0, 0.2, 0.3, 10
+    b, slab = np.array([0.08, 0.02]), h2 / (m * p)
+    # Exact posterior means, from the four sets of variants that can be causal.
+    ld_matrix, total, mean = np.array([[1.0, r], [r, 1.0]]), 0.0, np.zeros(2)
+    for chosen in ([], [0], [1], [0, 1]):
+        inner = ld_matrix[np.ix_(chosen, chosen)] * n + np.eye(len(chosen)) / slab
+        effects = np.linalg.solve(inner, n * b[chosen])
+        share = p ** len(chosen) * (1 - p) ** (2 - len(chosen)) / math.sqrt(slab ** len(chosen) * np.linalg.det(inner)) * math.exp(0.5 * n * b[chosen] @ effects)
+        total += share
+        mean[chosen] += share * effects
+    count, sweeps = 3000, 100
+    draws = np.random.default_rng(5).integers(-2**63, 2**63 - 1, count)
+    rows = pd.DataFrame({"study_id": 1, "unit": range(count), "chain": 1, "N_med": n, "M": m, "p": p, "h2": h2, "draws": draws}).assign(
+        b=[b[: 1 + i % 2] for i in range(count)], beta=[np.zeros(1 + i % 2) for i in range(count)], beta_sum=[np.zeros(1 + i % 2) for i in range(count)],
+        **{c: [np.array([v]) if i % 2 else None for i in range(count)] for c, v in (("pair_a", 0), ("pair_b", 1), ("pair_r", r))})
+    sampled = list(models._sweep_batches(1, 0, sweeps)(iter([rows])))
+    assert len(sampled) == 1 and len(sampled[0]) == count
+    pairs = np.stack(sampled[0].loc[sampled[0]["unit"] % 2 == 1, "beta_sum"]) / sweeps
+    assert np.allclose(pairs.mean(0), mean / total, atol=0.001)
+    alone = pd.concat(models._sweep_batches(1, 0, sweeps)(iter([rows[7:8], rows[20:30]])))
+    whole = sampled[0].set_index("unit")["beta_sum"]
+    assert all(np.allclose(x, whole[unit]) for unit, x in zip(alone["unit"], alone["beta_sum"]))
+
+
 def test_auto_model_finds_the_simulated_parameters(spark):
     size, causal, n = 400, 20, 50_000.0
     rng = np.random.default_rng(3)
