@@ -140,3 +140,15 @@ def test_incremental_cleaning_reads_a_table_of_several_files(spark, data_root, s
     folder = _in_folders(spark, scratch, source, "assoc_stats", "study_files", "panel_variants")
     got, want = (stream_clean_studies(spark, place) for place in (folder, source))
     assert sorted(map(repr, got.collect())) == sorted(map(repr, want.select(*got.columns).collect()))
+
+
+def test_seen_rows_are_kept_on_disk(spark, scratch):
+    work = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    spark.range(5).selectExpr("id % 2 AS study_id", "timestamp_seconds(id % 2) AS loaded_at").coalesce(1).write.parquet(os.path.join(work, "in", "rows"))
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider)
+    got = run_stats_ingest(spark, os.path.join(work, "in"), "rows", os.path.join(work, "state"))
+    assert sorted((r.study_id, r.rows, r.distinct_rows) for r in got.collect()) == [(0, 3, 1), (1, 2, 1)]
+    with open(os.path.join(work, "state", "checkpoints", "distinct", "offsets", "0")) as log:
+        assert "RocksDBStateStoreProvider" in log.read()
+    assert spark.conf.get(provider) == before
