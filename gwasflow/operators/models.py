@@ -38,6 +38,8 @@ ITERATIONS = 20
 COMPARED_EVERY = 10
 MOST_RHAT = 1.1
 SWEEPS = 10
+# LD blocks of at most so many variants of a study are sampled as one, in units of about that size.
+SMALL_BLOCK = 32
 # Numbers in the LD matrices that a task holds at a time.
 MOST_CELLS = 1 << 22
 P_INIT = 0.3
@@ -209,7 +211,8 @@ def auto_model(
 ) -> AutoResult:
     """Run the auto model for every study of ``matched`` over its LD blocks.
 
-    Variants without LD entries are blocks of their own.  Returns posterior
+    Variants without LD entries are blocks of their own.  Small blocks share a
+    row, since most of a row's time goes into passing it on.  Returns posterior
     mean effects (averaged over chains and the iterations after burn-in), the
     (study, chain, iteration, h2, p) trace and the result of ``convergence``.
     Each iteration makes ``sweeps`` Gibbs sweeps before it draws h2 and p.  A
@@ -217,21 +220,23 @@ def auto_model(
     eff = standardised_effects(matched)
     entries = entries_within(restricted, eff)
     blocks = variant_blocks(entries)
-    # Variants in no block get a unit of their own (negative ids).
-    unit = F.coalesce(F.col("block"), -F.abs(F.xxhash64("SNP")) - 1)
-    tagged = eff.join(blocks, ["study_id", "SNP"], "left").withColumn("unit", unit)
-    members = tagged.groupBy("study_id", "unit", "M", "N_med").agg(
-        F.sort_array(F.collect_list(F.struct("SNP", "b"))).alias("members")
-    ).select("study_id", "unit", "M", "N_med", F.col("members.SNP").alias("snps"), F.col("members.b").alias("b"))
-    pairs = pair_entries(entries).withColumnRenamed("block", "unit")
-    idx = members.select("study_id", "unit", F.posexplode("snps").alias("pos", "SNP"))
+    # Variants in no block get one of their own (negative ids).
+    block = F.coalesce(F.col("block"), -F.abs(F.xxhash64("SNP")) - 1)
+    tagged = eff.join(blocks, ["study_id", "SNP"], "left").withColumn("block", block)
+    size = F.count("*").over(Window.partitionBy("study_id", "block"))
+    shared = -F.pmod(F.xxhash64("block"), F.ceil(F.col("M") / SMALL_BLOCK)) - 1
+    tagged = tagged.withColumn("unit", F.when(size <= SMALL_BLOCK, shared).otherwise(F.col("block")))
+    members = tagged.groupBy("study_id", "unit", "M", "N_med").agg(F.sort_array(F.collect_list(F.struct("SNP", "b", "block"))).alias("members"))
+    idx = members.select("study_id", "unit", F.posexplode("members").alias("pos", "v")).select("study_id", "unit", "pos", "v.SNP", "v.block")
     pairs = (
-        pairs.join(idx.withColumnsRenamed({"SNP": "a", "pos": "ia"}), ["study_id", "unit", "a"])
-        .join(idx.withColumnsRenamed({"SNP": "b", "pos": "ib"}), ["study_id", "unit", "b"])
+        pair_entries(entries)
+        .join(idx.withColumnsRenamed({"SNP": "a", "pos": "ia"}), ["study_id", "block", "a"])
+        .join(idx.drop("unit").withColumnsRenamed({"SNP": "b", "pos": "ib"}), ["study_id", "block", "b"])
         .groupBy("study_id", "unit")
         .agg(F.collect_list(F.struct("ia", "ib", "r")).alias("pl"))
         .select("study_id", "unit", F.col("pl.ia").alias("pair_a"), F.col("pl.ib").alias("pair_b"), F.col("pl.r").alias("pair_r"))
     )
+    members = members.select("study_id", "unit", "M", "N_med", F.col("members.SNP").alias("snps"), F.col("members.b").alias("b"))
     block_table = _keep(members.join(pairs, ["study_id", "unit"], "left"))
 
     chain_ids = F.explode(F.sequence(F.lit(1), F.lit(chains))).alias("chain")

@@ -199,6 +199,23 @@ def test_auto_model_samples_blocks_in_several_tasks(spark, monkeypatch):
     assert len(files) == 2 and min(files) > 1
 
 
+def test_small_blocks_share_rows_but_no_links(spark, monkeypatch):
+    names = [f"v{i:03}" for i in range(140)]
+    # One block of 40 variants and 50 of 2; each block's neighbours are linked.  v040 is also listed in block 99, which doesn't count.
+    block = [0] * 40 + [1 + i // 2 for i in range(100)]
+    links = [(block[i], names[i], names[i + 1], i / 1000) for i in range(139) if block[i] == block[i + 1]] + [(99, "v040", "v050", 0.9)]
+    entries = spark.createDataFrame(links, "block long, i string, j string, r double")
+    matched = spark.createDataFrame([(1, v, 0.01, 0.01, 1000.0) for v in names], "study_id long, SNP string, effect double, SE double, N double")
+    tables, keep = [], models._keep
+    monkeypatch.setattr(models, "_keep", lambda df: tables.append(keep(df)) or tables[-1])
+    models.auto_model(matched, ld.ld_restrict(entries, matched), chains=2, burn_in=1, iterations=2, sweeps=1)
+    rows = tables[0].collect()
+    assert len(rows) <= 1 + 5 and sorted(v for r in rows for v in r.snps) == names
+    assert [r.snps for r in rows if r.unit == 0] == [names[:40]]
+    found = {(*sorted((r.snps[a], r.snps[b])), x) for r in rows for a, b, x in zip(r.pair_a or [], r.pair_b or [], r.pair_r or [])}
+    assert found == {link[1:] for link in links[:-1]}
+
+
 def test_blocks_are_sampled_side_by_side_and_right():
     r, n, p, h2, m = 0.6, 1000.0, 0.2, 0.3, 10
     b, slab = np.array([0.08, 0.02]), h2 / (m * p)
