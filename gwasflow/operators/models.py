@@ -29,7 +29,7 @@ from pyspark.sql import types as T
 
 from gwasflow.functions import ship_by_value
 
-from gwasflow.operators.ld import entries_within, pair_entries, standardised_effects, variant_blocks
+from gwasflow.operators.ld import MOST_CELLS, block_matrices, block_rows, located_effects
 from gwasflow.sources.tables import store
 
 CHAINS = 3
@@ -40,8 +40,6 @@ MOST_RHAT = 1.1
 SWEEPS = 10
 # LD blocks of at most so many variants of a study are sampled as one, in units of about that size.
 SMALL_BLOCK = 32
-# Numbers in the LD matrices that a task holds at a time.
-MOST_CELLS = 1 << 22
 P_INIT = 0.3
 H2_INIT = 0.1
 P_BOUNDS = (1e-5, 1.0)
@@ -87,17 +85,6 @@ def _uniforms(start: np.ndarray, step: np.ndarray) -> np.ndarray:
     return (((x ^ (x >> 31)) >> 11) + 0.5) * 2.0**-53
 
 
-def _block_matrices(blocks: pd.DataFrame, width: int) -> np.ndarray:
-    r = np.zeros((len(blocks), width, width))
-    r[:, range(width), range(width)] = 1.0
-    linked = np.flatnonzero(blocks["pair_a"].notna()) if width > 1 else []
-    if len(linked):
-        a, b, pr = (np.concatenate(blocks[c].iloc[linked].to_list()) for c in ("pair_a", "pair_b", "pair_r"))
-        at = np.repeat(linked, blocks["pair_a"].iloc[linked].map(len))
-        r[at, a, b] = r[at, b, a] = pr
-    return r
-
-
 def _sweep_blocks(blocks: pd.DataFrame, sweeps: int, counted: bool) -> pd.DataFrame:
     """Gibbs sweeps over many blocks side by side: each step updates one variant of every block.
 
@@ -108,7 +95,7 @@ def _sweep_blocks(blocks: pd.DataFrame, sweeps: int, counted: bool) -> pd.DataFr
     b, beta, total = np.zeros((3, len(blocks), width))
     for table, name in ((b, "b"), (beta, "beta"), (total, "beta_sum")):
         table[there] = np.concatenate(blocks[name].to_list())
-    r = _block_matrices(blocks, width)
+    r = block_matrices(blocks, width)
     fitted = np.einsum("nij,nj->ni", r, beta)
     n, p, h2, m = (blocks[c].to_numpy(float) for c in ("N_med", "p", "h2", "M"))
     start = blocks["draws"].to_numpy(np.int64).view(np.uint64)
@@ -217,27 +204,13 @@ def auto_model(
     (study, chain, iteration, h2, p) trace and the result of ``convergence``.
     Each iteration makes ``sweeps`` Gibbs sweeps before it draws h2 and p.  A
     study runs until its chains agree, ``iterations`` at most."""
-    eff = standardised_effects(matched)
-    entries = entries_within(restricted, eff)
-    blocks = variant_blocks(entries)
+    located, entries = located_effects(matched, restricted)
     # Variants in no block get one of their own (negative ids).
-    block = F.coalesce(F.col("block"), -F.abs(F.xxhash64("SNP")) - 1)
-    tagged = eff.join(blocks, ["study_id", "SNP"], "left").withColumn("block", block)
+    tagged = located.withColumn("block", F.coalesce(F.col("block"), -F.abs(F.xxhash64("SNP")) - 1))
     size = F.count("*").over(Window.partitionBy("study_id", "block"))
     shared = -F.pmod(F.xxhash64("block"), F.ceil(F.col("M") / SMALL_BLOCK)) - 1
     tagged = tagged.withColumn("unit", F.when(size <= SMALL_BLOCK, shared).otherwise(F.col("block")))
-    members = tagged.groupBy("study_id", "unit", "M", "N_med").agg(F.sort_array(F.collect_list(F.struct("SNP", "b", "block"))).alias("members"))
-    idx = members.select("study_id", "unit", F.posexplode("members").alias("pos", "v")).select("study_id", "unit", "pos", "v.SNP", "v.block")
-    pairs = (
-        pair_entries(entries)
-        .join(idx.withColumnsRenamed({"SNP": "a", "pos": "ia"}), ["study_id", "block", "a"])
-        .join(idx.drop("unit").withColumnsRenamed({"SNP": "b", "pos": "ib"}), ["study_id", "block", "b"])
-        .groupBy("study_id", "unit")
-        .agg(F.collect_list(F.struct("ia", "ib", "r")).alias("pl"))
-        .select("study_id", "unit", F.col("pl.ia").alias("pair_a"), F.col("pl.ib").alias("pair_b"), F.col("pl.r").alias("pair_r"))
-    )
-    members = members.select("study_id", "unit", "M", "N_med", F.col("members.SNP").alias("snps"), F.col("members.b").alias("b"))
-    block_table = _keep(members.join(pairs, ["study_id", "unit"], "left"))
+    block_table = _keep(block_rows(tagged, entries, "M", "N_med"))
 
     chain_ids = F.explode(F.sequence(F.lit(1), F.lit(chains))).alias("chain")
     zeros = F.transform("b", lambda x: F.lit(0.0))

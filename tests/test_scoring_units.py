@@ -129,6 +129,15 @@ def test_weights_inf_equals_dense_solve(spark):
     assert math.isclose(got["d"], b["d"] / (1 + shrink)) and math.isclose(got["e"], b["e"] / (1 + shrink))
 
 
+def test_weights_inf_has_a_short_plan_and_several_tasks(spark):
+    entries, matched = _ld_fixture(spark)
+    many = matched.crossJoin(spark.range(20)).withColumn("study_id", F.col("id")).drop("id")
+    weights = ld.weights_inf(many, ld.ld_restrict(entries, many))
+    assert weights._jdf.queryExecution().optimizedPlan().toString().count("Join ") <= 5
+    solved = weights.withColumn("task", F.spark_partition_id()).where("SNP = 'a'").collect()
+    assert len(solved) == 20 and len({r.task for r in solved}) > 1
+
+
 def test_ld_entries_stay_with_their_study(spark):
     entries, matched = _ld_fixture(spark)
     many = matched.unionByName(matched.withColumn("study_id", F.lit(2).cast("long"))).unionByName(matched.where("SNP <> 'b'").withColumn("study_id", F.lit(3).cast("long")))
