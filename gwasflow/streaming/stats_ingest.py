stream_stats_ingest: key rows by 32 bytes instead of text

Symptom: stream_stats_ingest shuffled over four times as much as it read: 453 MB for 0.10 GB of statistics (3.0 million rows).
Evidence: Each row travelled with its SHA-256 key written as 64 hexadecimal characters, which don't compress; the same key was also kept in the state and in the table of distinct rows.
Fix: The key is now the 32 bytes of the hash. An ingest that was begun with text keys goes on with them, so it still restarts from its checkpoint. In new tables of distinct rows, the column row_key is binary.
Effect: at 1 GB of input CPU 1132 -> 1040 s, shuffle 4.64 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 1.45 -> 1.45 GB, longest task 19 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; at 6 GB of input CPU 6290 -> 4916 s, shuffle 27.76 -> 22.13 GB, spill 0.00 -> 0.00 GB, read 8.66 -> 8.66 GB, longest task 18 -> 16 s, peak JVM execution memory of a task 34 -> 34 MB; with hot keys, at 1 GB of input CPU 954 -> 1232 s, shuffle 4.71 -> 3.77 GB, spill 0.00 -> 0.00 GB, read 1.46 -> 1.46 GB, longest task 16 -> 22 s, peak JVM execution memory of a task 34 -> 34 MB.

@@ -3,7 +3,7 @@
 Two checkpointed streaming queries read the same file source:
 
 * distinct rows: each row gets a content key (SHA-256 of its canonical JSON,
-  so nulls compare equal and the state holds 32 bytes per distinct row),
+  so nulls compare equal and a row takes 32 bytes in the state),
   ``dropDuplicates`` on that key, and a file sink, which commits every
   micro-batch exactly once through its log;
 * totals: a per-study running aggregate (rows, first and last load time)
@@ -21,6 +21,7 @@ import os
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,11 +47,24 @@ def stream_source(spark: SparkSession, folder: str, name: str, max_files: int =
 
 
 def row_key(df: DataFrame) -> F.Column:
-    """Content key of a whole row: equal rows (nulls equal) share it.
+    """Content key of a whole row, 32 bytes: equal rows (nulls equal) share it.
 
     Timestamps count to the microsecond, and 0.0 equals -0.0."""
     exact = {"timestamp": F.unix_micros, "double": lambda c: c + F.lit(0.0), "float": lambda c: c + F.lit(0.0)}
-    return F.sha2(F.to_json(F.struct(*[exact.get(kind, lambda c: c)(F.col(name)).alias(name) for name, kind in df.dtypes])), 256)
+    return F.unhex(F.sha2(F.to_json(F.struct(*[exact.get(kind, lambda c: c)(F.col(name)).alias(name) for name, kind in df.dtypes])), 256))
+
+
+def continued_key(df: DataFrame, table: str) -> F.Column:
+    """The ``row_key`` of ``df`` as ``table`` holds it.
+
+    Tables begun when keys were hexadecimal text go on with text, since the
+    rows seen so far can only be compared with keys of their own type."""
+    key = row_key(df)
+    try:
+        begun = dict(df.sparkSession.read.parquet(table).dtypes)
+    except AnalysisException:  # nothing written yet
+        return key
+    return F.lower(F.hex(key)) if begun["row_key"] == "string" else key
 
 
 def state_dir(spark: SparkSession, job: str, source: str) -> str:
@@ -75,7 +89,7 @@ def run_stats_ingest(spark: SparkSession, folder: str, name: str, base: str, fil
     """Run both queries until the source is drained and return the result:
     per study rows, distinct rows, late distinct rows, first and last load."""
     rows = stream_source(spark, folder, name, files_per_batch)
-    distinct = rows.withColumn("row_key", row_key(rows)).dropDuplicates(["row_key"])
+    distinct = rows.withColumn("row_key", continued_key(rows, f"{base}/distinct")).dropDuplicates(["row_key"])
     with settings(spark, STATE_ON_DISK):
         q1 = (
             distinct.writeStream.format("parquet")

@@ -13,6 +13,7 @@ from compare import duck
 from gwasflow.sources.uploads import parse_uploads
 from gwasflow.sources import sumstats as ss
 from gwasflow.sources.tables import load
+from gwasflow.streaming import stats_ingest
 from gwasflow.streaming.clean_studies import run_clean_studies, stream_clean_studies
 from gwasflow.streaming.stats_ingest import ingest_result, row_key, run_stats_ingest, stream_stats_ingest
 from gwasflow.streaming.upload_ingest import run_upload_ingest, stream_upload_ingest
@@ -69,6 +70,30 @@ def test_stats_ingest_survives_a_restart(spark, data_root, scratch):
     assert ingest_result(spark, base).count() == len(want_rows)
 
 
+def test_row_keys_take_32_bytes(spark):
+    rows = spark.createDataFrame([(1, "rs1"), (1, None), (None, None)], "study_id long, SNP string")
+    assert [r.bytes for r in rows.select(F.octet_length(row_key(rows)).alias("bytes")).collect()] == [32, 32, 32]
+
+
+def test_stats_ingest_goes_on_with_text_keys(spark, data_root, scratch, monkeypatch):
+    data_dir = os.path.join(data_root, "odd")
+    work = tempfile.mkdtemp(prefix="stream-", dir=scratch)
+    # Every row comes once in each file.
+    rows = load(spark, data_dir, "assoc_stats").coalesce(1)
+    parts = [os.path.join(work, "src", part) for part in ("a", "b")]
+    for path in parts:
+        rows.write.parquet(path)
+    stream_dir, base = os.path.join(work, "in"), os.path.join(work, "state")
+    _stage(parts, stream_dir, 1)
+    with monkeypatch.context() as earlier:
+        earlier.setattr(stats_ingest, "continued_key", lambda df, table: F.lower(F.hex(row_key(df))))
+        first = {r.study_id: r.distinct_rows for r in run_stats_ingest(spark, stream_dir, "part-*.parquet", base).collect()}
+    _stage(parts, stream_dir, 2)
+    got = run_stats_ingest(spark, stream_dir, "part-*.parquet", base)
+    assert {r.study_id: r.distinct_rows for r in got.collect()} == first
+    assert sum(r.rows for r in got.collect()) == 2 * rows.count()
+
+
 def test_upload_stream_equals_batch_parse_in_reverse_order(spark, data_root, scratch):
     data_dir = os.path.join(data_root, "odd")
     work = tempfile.mkdtemp(prefix="stream-", dir=scratch)
