@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 
 from builders import panel, stats, study_files
 from gwasflow.operators import cleaner, harmonise as hz, qc, statistics as st
+from gwasflow.plans import cleaning
 from gwasflow.sources import sumstats as ss
+from gwasflow.sources.tables import cut_lineage
 
 
 def _codes(spark, pairs):
@@ -201,6 +203,21 @@ def test_audit_counts_never_rise(spark):
     assert [r.SNP for r in cleaner.cleaned_rows(tagged).collect()] == ["a"]
 
 
+def test_rows_are_not_shuffled_for_verdicts_on_studies(spark, data_root, monkeypatch):
+    data_dir = f"{data_root}/sf0.001"
+    rows, meta = cut_lineage(cleaning.harmonised(spark, data_dir).rows), cleaning.study_meta(spark, data_dir, "catalog")
+    plans, cut = [], cleaner.cut_lineage
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(cleaner, "cut_lineage", seen)
+    tagged = seen(cleaner.audit_rows(rows, meta))
+    assert not [p for p in plans if "SortMergeJoin [study_id" in p]
+    assert tagged.where("n_judged").count() > 0
+
+
 def test_cleaning_one_study_equals_its_share_of_all(spark, data_root):
     import os
     from gwasflow.plans.cleaning import audited
