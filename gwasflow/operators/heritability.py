@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from gwasflow.operators.statistics import try_ratio
-from gwasflow.sources.tables import cut_lineage
+from gwasflow.sources.tables import cut_lineage, store
 
 _SUMS = ("w", "wx", "wy", "wxx", "wxy")
 
@@ -48,14 +48,16 @@ def heritability(effects: DataFrame, entries: DataFrame) -> DataFrame:
     scores = cut_lineage(panel_ld_scores(entries))
     z = F.col("b") / F.col("SE")
     rows = effects.where("n_eff > 0").join(scores, "SNP").join(scores.agg(F.count("*").alias("M")), how="cross")  # one row
-    rows = rows.select("study_id", "block", (F.col("n_eff") * F.col("ld_score") / F.col("M")).alias("x"), (z * z).alias("y"), (1 / F.greatest("ld_score", F.lit(1.0))).alias("w0"))
-    # Distances from the mean x lose no digits where x varies little.
-    middle = rows.groupBy("study_id").agg(F.avg("x").alias("middle"))
-    rows = cut_lineage(rows.join(middle, "study_id").withColumn("x", F.col("x") - F.col("middle")))
+    rows = cut_lineage(rows.select("study_id", "block", (F.col("n_eff") * F.col("ld_score") / F.col("M")).alias("x"), (z * z).alias("y"), (1 / F.greatest("ld_score", F.lit(1.0))).alias("w0")))
+    # Distances from the mean x lose no digits where x varies little.  Means and first
+    # fits are stored, so that Spark sees how few they are and joins them without a shuffle.
+    middle = store(rows.groupBy("study_id").agg(F.avg("x").alias("middle")), "mean-x")
+    rows = rows.join(middle, "study_id").withColumn("x", F.col("x") - F.col("middle"))
     first = _line(_add_up(rows, F.col("w0"), ("study_id", "middle")))
     guess = F.least(F.greatest(F.coalesce("slope", F.lit(0.0)), F.lit(0.0)), F.lit(1.0))
     expected = 1 + F.col("guess") * (F.col("x") + F.col("middle"))
-    blocks = cut_lineage(_add_up(rows.join(first.select("study_id", guess.alias("guess")), "study_id"), F.col("w0") / (expected * expected), ("study_id", "middle", "block")))
+    guesses = store(first.select("study_id", guess.alias("guess")), "first-fit")
+    blocks = cut_lineage(_add_up(rows.join(guesses, "study_id"), F.col("w0") / (expected * expected), ("study_id", "middle", "block")))
 
     totals = blocks.groupBy("study_id", "middle").agg(
         *(F.sum(c).alias(c) for c in _SUMS), F.min("low").alias("low"), F.max("high").alias("high"), F.sum("variants").alias("variants"), F.count("*").alias("blocks")

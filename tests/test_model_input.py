@@ -80,3 +80,17 @@ def test_heritability_equals_refitting_without_each_block(spark):
         assert (r.variants, r.blocks) == (len(used), 6)
         assert np.allclose([r.h2, r.h2_se, r.intercept, r.intercept_se], [h2, errors[1], intercept, errors[0]], rtol=1e-8)
     assert tuple(out[3]) == (3, 1, 1, None, None, None, None)
+
+
+def test_heritability_joins_fits_without_shuffling_rows(spark, monkeypatch):
+    plans, cut = [], hr.cut_lineage
+
+    def seen(df):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return cut(df)
+
+    monkeypatch.setattr(hr, "cut_lineage", seen)
+    entries = spark.range(400).selectExpr("id div 20 AS block", "concat('s', id) AS i", "concat('s', id div 20 * 20) AS j", "0.5D AS r")
+    effects = spark.range(800).selectExpr("id div 400 AS study_id", "concat('s', id % 400) AS SNP", "id % 7 / 3D AS b", "1D AS SE", "100D + id % 3 AS n_eff")
+    assert [r.variants for r in hr.heritability(effects, entries).collect()] == [400, 400]
+    assert not [p for p in plans if "SortMergeJoin [study_id" in p]
